@@ -31,12 +31,15 @@ def parse_records(wire: DataFrame, topic: Topic, keep: Sequence[str] = ("kafka_o
     calendar parts. Listen records may spell ``sessionid``; it fills
     ``sessionId`` when that is absent. The ``keep`` wire columns come first.
     """
-    rec = F.from_json(payload_text(), topic.json_schema, _JSON_OPTIONS)
+    # Parse once into one struct column; the fields are projected from it in a
+    # second step, so the JSON text is decoded once per record, not once per field.
     # Field names that differ only in case are ambiguous in a case-insensitive
-    # session, so the parsed struct is renamed positionally before use.
+    # session, so the struct is renamed positionally.
     internal = T.StructType([T.StructField(f"f{i}", f.dataType, True)
                              for i, f in enumerate(topic.json_schema.fields)])
-    rec = rec.cast(internal)
+    decoded = wire.select(*[F.col(k) for k in keep],
+                          F.from_json(payload_text(), topic.json_schema, _JSON_OPTIONS).cast(internal).alias("_rec"))
+    rec = F.col("_rec")
     fields = {f.name: rec.getField(f"f{i}") for i, f in enumerate(topic.json_schema.fields)}
     ts = epoch_millis_to_timestamp(fields["ts"])
     if "sessionid" in fields:
@@ -49,7 +52,7 @@ def parse_records(wire: DataFrame, topic: Topic, keep: Sequence[str] = ("kafka_o
             continue
         else:
             cols.append(fields[name].alias(name))
-    parsed = wire.select(*cols)
+    parsed = decoded.select(*cols)
     return parsed.withColumns({
         "year": F.year("ts"),
         "month": F.month("ts"),
