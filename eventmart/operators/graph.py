@@ -78,7 +78,7 @@ def co_session_pairs(listens: DataFrame, min_sessions: int = 5) -> DataFrame:
             .select("userId", "sessionId", "artist").distinct())
     frequent = (sets.groupBy("artist").agg(F.count("*").alias("n"))
                 .where(F.col("n") >= min_sessions).select("artist"))
-    kept = sets.join(frequent, "artist", "left_semi")
+    kept = sets.join(frequent, "artist", "left_semi").checkpoint()
     a = kept.select("userId", "sessionId", F.col("artist").alias("artist_a"))
     b = kept.select("userId", "sessionId", F.col("artist").alias("artist_b"))
     pairs = a.join(b, ["userId", "sessionId"]).where(F.col("artist_a") < F.col("artist_b"))
