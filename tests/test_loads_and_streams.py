@@ -21,6 +21,7 @@ def ms(t: dt.datetime) -> int:
 
 
 def listen(t, item, user=1, artist="A", duration=200.0):
+    """A made-up listen record for the tests."""
     return json.dumps({"ts": ms(t), "userId": user, "sessionId": 5, "itemInSession": item, "artist": artist,
                        "song": "s", "duration": duration, "level": "free", "firstName": "F", "lastName": "L"})
 

@@ -68,6 +68,7 @@ CORE_COLUMNS = ("sk string, event_ts timestamp, artist string, song string, list
 
 @pytest.fixture()
 def core(spark):
+    # Listeners, places and tracks here are made up for the test.
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
     rows = [
         ("1", dt.datetime(2024, 3, 1, 10), "A", "Intro", 31, 100, "CA", "c", "ann", "F", "paid", d1),
@@ -133,6 +134,7 @@ def test_listen_time_from_next_listen(spark):
 
 
 def test_conform_listens_username_and_day(spark):
+    # Names are made up for the test.
     stage = parse_records(wire(spark, [
         '{"ts":1709287200123,"userId":12,"firstName":"Ann","lastName":"Lee","gender":"F","level":"paid",'
         '"duration":99.9,"artist":" X ","song":"s"}',

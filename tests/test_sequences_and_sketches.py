@@ -13,6 +13,7 @@ BASE = dt.datetime(2026, 2, 1, 22, 0)
 
 
 def page_view_rows(seed=3, users=(1, 2, 3), n=300):
+    """Made-up page views: account 1 is heavy, gaps straddle the 30-minute line and hour edges."""
     rnd = random.Random(seed)
     rows = []
     for u in users:
