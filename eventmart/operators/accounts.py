@@ -10,6 +10,10 @@ from eventmart.operators.activity import timed
 PROFILE_FIELDS = ["firstName", "lastName", "gender", "level", "registration", "city", "state", "zip"]
 
 
+PROFILE_SCHEMA = ("userId bigint, firstName string, lastName string, gender string, level string, "
+                  "registration bigint, city string, state string, zip string, last_seen timestamp")
+
+
 def latest_profiles(page_views: DataFrame) -> DataFrame:
     """Each account's fields from its latest page view (greatest ``ts``, then ``itemInSession``).
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart.operators import accounts, activity, sessions
 from eventmart.plans.common import parsed
+from eventmart.sources.tables import workspace
 from eventmart.topics import AUTHS, PAGE_VIEWS
 
 
@@ -60,12 +62,34 @@ def sessionize_by_inactivity(spark: SparkSession, tables: str) -> DataFrame:
         "userId", "session_start", "session_end", "events")
 
 
+def upsert_profiles(spark: SparkSession, table: str, version: int, updates: DataFrame) -> str:
+    """Merge ``updates`` into version ``version`` of the account table; returns the new version's folder.
+
+    Each version is a complete table in its own folder, so a failed upsert
+    leaves the previous version intact and readers never see a half-written one.
+    """
+    current = (spark.read.schema(accounts.PROFILE_SCHEMA).parquet(f"{table}/v={version}") if version > 0
+               else spark.createDataFrame([], accounts.PROFILE_SCHEMA))
+    path = f"{table}/v={version + 1}"
+    accounts.merge_profiles(current, updates).write.parquet(path)
+    return path
+
+
 def user_profile_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """The account table upserted with each account's latest attributes."""
-    pv = _page_views(spark, tables)
-    latest = accounts.latest_profiles(pv)
-    empty = latest.limit(0)
-    return accounts.merge_profiles(empty, latest)
+    """The account table kept up to date: page views upserted in two arrival-time increments.
+
+    Records that arrived in the first half of the delivery span are merged
+    first, the rest second, as an incremental job would see them.
+    """
+    pv = parsed(spark, tables, PAGE_VIEWS, keep=("kafka_ts",))
+    span = pv.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
+    table = workspace(spark, "accounts")
+    if span["lo"] is None:
+        return spark.createDataFrame([], accounts.PROFILE_SCHEMA)
+    cut = span["lo"] + (span["hi"] - span["lo"]) / 2
+    upsert_profiles(spark, table, 0, accounts.latest_profiles(pv.where(F.col("kafka_ts") <= F.lit(cut))))
+    path = upsert_profiles(spark, table, 1, accounts.latest_profiles(pv.where(F.col("kafka_ts") > F.lit(cut))))
+    return spark.read.schema(accounts.PROFILE_SCHEMA).parquet(path)
 
 
 def user_level_history(spark: SparkSession, tables: str) -> DataFrame:

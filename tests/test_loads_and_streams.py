@@ -143,3 +143,15 @@ def test_kafka_options_map_reader_settings():
 def test_load_date_parsing(text, expected):
     from eventmart.functions import parse_load_date
     assert parse_load_date(text) == expected
+
+
+def test_incremental_profiles_equal_one_pass(spark, tables):
+    from eventmart.operators import accounts
+    from eventmart.plans import activity
+    from eventmart.plans.common import parsed
+    from eventmart.topics import PAGE_VIEWS
+
+    inc = activity.user_profile_latest(spark, tables)
+    fresh = accounts.latest_profiles(parsed(spark, tables, PAGE_VIEWS, keep=()))
+    assert inc.count() == fresh.count()
+    assert inc.exceptAll(fresh).count() == 0 and fresh.exceptAll(inc).count() == 0
