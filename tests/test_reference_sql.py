@@ -50,9 +50,12 @@ def test_matches_reference_sql(spark, tables, con, name):
     assert_same_rows(job(spark, tables), con, sql)
 
 
-@pytest.mark.parametrize("name", ["parse_listen_records", "derive_listen_time", "mart_daily_users",
-                                  "session_summary", "duplicate_deliveries"])
-def test_matches_reference_sql_on_odd_tables(spark, tables_root, name):
-    odd = f"{tables_root}/odd"
+@pytest.fixture(scope="module")
+def odd_con(tables_root):
+    return duck(f"{tables_root}/odd")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_tables(spark, tables_root, odd_con, name):
     job, sql = CASES[name]
-    assert_same_rows(job(spark, odd), duck(odd), sql)
+    assert_same_rows(job(spark, f"{tables_root}/odd"), odd_con, sql)
