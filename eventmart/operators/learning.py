@@ -43,7 +43,7 @@ def play_counts(core: DataFrame, until: dt.date | None = None, after: dt.date |
     return rows.groupBy("username", "artist").agg(F.count("*").alias("plays"))
 
 
-def recommend_artists(plays: DataFrame, k: int = 10, rank: int = 8, reg: float = 0.1, alpha: float = 1.0,
+def recommend_artists(plays: DataFrame, k: int = 10, rank: int = 2, reg: float = 0.1, alpha: float = 1.0,
                       iterations: int = 15, seed: int = 7) -> DataFrame:
     """Top ``k`` artists per account that it has not played, by implicit-feedback ALS.
 
