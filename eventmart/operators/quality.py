@@ -112,3 +112,40 @@ def arrivals_after_day(parsed_wire: DataFrame) -> DataFrame:
     next_midnight = F.date_add("event_day", 1).cast("timestamp")
     return rows.groupBy("event_day").agg(
         F.count("*").alias("staged"), F.count_if(F.col("kafka_ts") >= next_midnight).alias("arrived_after_day"))
+
+
+def name_variants(core: DataFrame, column: str = "artist") -> DataFrame:
+    """Names that differ only by letter case or outer spaces, with their listens.
+
+    Reports compare names exactly, so such variants split one artist's
+    counts; this lists every stored spelling of a name that has more than
+    one, keyed by the lower-cased, trimmed form.
+    """
+    rows = core.where(F.col(column).isNotNull()).withColumn("name_key", F.lower(F.trim(F.col(column))))
+    per_variant = rows.groupBy("name_key", F.col(column).alias("variant")).agg(F.count("*").alias("listens"))
+    keys = (per_variant.groupBy("name_key").agg(F.count("*").alias("variants"))
+            .where(F.col("variants") > 1))
+    return per_variant.join(keys, "name_key", "left_semi").join(keys, "name_key")
+
+
+# Accuracy of the arrival delay quantile sketches.
+_DELAY_ACCURACY = 10000
+
+
+def arrival_delays(parsed_wire: DataFrame) -> DataFrame:
+    """Per topic and event day: records, and how long after their event time they reached the broker.
+
+    Delay is ``kafka_ts - ts`` in seconds; the median and 99th percentile are
+    sketch estimates (rank error at most 1/10000 of the rows), the maximum and
+    the count of records later than 72 hours are exact. The maximum bounds
+    the lateness a stream must tolerate.
+    """
+    rows = (parsed_wire.where(F.col("ts").isNotNull())
+            .withColumns({"event_day": F.to_date("ts"),
+                          "delay_s": (F.unix_millis("kafka_ts") - F.unix_millis("ts")) / 1000.0}))
+    q = F.percentile_approx("delay_s", [0.5, 0.99], _DELAY_ACCURACY)
+    return (rows.groupBy("topic", "event_day").agg(
+        F.count("*").alias("records"), q.alias("_q"), F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > 72 * 3600).alias("over_72h"))
+        .select("topic", "event_day", "records", F.col("_q")[0].alias("p50_delay_s"),
+                F.col("_q")[1].alias("p99_delay_s"), "max_delay_s", "over_72h"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import quality
-from eventmart.plans.common import parsed
+from eventmart.plans.common import listen_core, parsed
 from eventmart.sources.tables import workspace
 from eventmart.topics import LISTENS, PAGE_VIEWS, TOPICS
 
@@ -60,3 +60,13 @@ def late_rows_missed_by_core(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_late_records(spark: SparkSession, tables: str) -> DataFrame:
     """Per event day: staged listens and those arriving after the day ended."""
     return quality.arrivals_after_day(parsed(spark, tables, LISTENS, keep=_WIRE_KEEP))
+
+
+def artist_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Artist names in the core that differ only by case or outer spaces."""
+    return quality.name_variants(listen_core(spark, tables)).select("name_key", "variant", "listens", "variants")
+
+
+def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How late records of each topic and day reached the broker."""
+    return quality.arrival_delays(all_topics(spark, tables))

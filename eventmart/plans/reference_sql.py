@@ -200,3 +200,16 @@ LATE_ROWS_MISSED_BY_CORE_SQL = " UNION ALL ".join(
     f"COUNT(*) FILTER (WHERE kafka_ts > (CAST(CAST(ts AS DATE) + 1 AS TIMESTAMP) + INTERVAL 1 HOUR) AT TIME ZONE 'UTC') AS missed "
     f"FROM {sql} WHERE ts IS NOT NULL GROUP BY ALL"
     for t, sql in ((LISTENS, PARSED_LISTENS), (PAGE_VIEWS, PARSED_PAGE_VIEWS), (AUTHS, PARSED_AUTHS)))
+
+ARTIST_NAME_VARIANTS_SQL = """
+WITH v AS (SELECT lower(trim(artist)) AS name_key, artist AS variant, COUNT(*) AS listens
+           FROM listen_core WHERE artist IS NOT NULL GROUP BY ALL),
+k AS (SELECT name_key, COUNT(*) AS variants FROM v GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT name_key, variant, listens, variants FROM v JOIN k USING (name_key)"""
+
+ARRIVAL_DELAY_EXACT_SQL = " UNION ALL ".join(
+    f"SELECT '{t.name}' AS topic, CAST(ts AS DATE) AS event_day, COUNT(*) AS records, "
+    f"max((epoch_ms(kafka_ts) - epoch_ms(ts)) / 1000.0) AS max_delay_s, "
+    f"COUNT(*) FILTER (WHERE (epoch_ms(kafka_ts) - epoch_ms(ts)) / 1000.0 > 72 * 3600) AS over_72h "
+    f"FROM {sql} WHERE ts IS NOT NULL GROUP BY ALL"
+    for t, sql in ((LISTENS, PARSED_LISTENS), (PAGE_VIEWS, PARSED_PAGE_VIEWS), (AUTHS, PARSED_AUTHS)))

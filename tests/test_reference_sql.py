@@ -36,6 +36,7 @@ CASES = {
     "duplicate_deliveries": (quality.duplicate_deliveries, R.DUPLICATE_DELIVERIES_SQL),
     "late_rows_missed_by_core": (quality.late_rows_missed_by_core, R.LATE_ROWS_MISSED_BY_CORE_SQL),
     "ingest_late_records": (quality.ingest_late_records, R.INGEST_LATE_RECORDS_SQL),
+    "artist_name_variants": (quality.artist_name_variants, R.ARTIST_NAME_VARIANTS_SQL),
 }
 
 
@@ -59,3 +60,11 @@ def odd_con(tables_root):
 def test_matches_reference_sql_on_odd_tables(spark, tables_root, odd_con, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, f"{tables_root}/odd"), odd_con, sql)
+
+
+def test_arrival_delays_exact_parts_and_quantiles(spark, tables, con):
+    df = quality.arrival_delay_profile(spark, tables)
+    assert_same_rows(df.select("topic", "event_day", "records", "max_delay_s", "over_72h"), con,
+                     R.ARRIVAL_DELAY_EXACT_SQL)
+    for r in df.collect():
+        assert r["p50_delay_s"] <= r["p99_delay_s"] <= r["max_delay_s"]
