@@ -213,3 +213,98 @@ ARRIVAL_DELAY_EXACT_SQL = " UNION ALL ".join(
     f"COUNT(*) FILTER (WHERE (epoch_ms(kafka_ts) - epoch_ms(ts)) / 1000.0 > 72 * 3600) AS over_72h "
     f"FROM {sql} WHERE ts IS NOT NULL GROUP BY ALL"
     for t, sql in ((LISTENS, PARSED_LISTENS), (PAGE_VIEWS, PARSED_PAGE_VIEWS), (AUTHS, PARSED_AUTHS)))
+
+_USERNAME = ("CASE WHEN \"userId\" IS NOT NULL THEN "
+             "concat_ws('_', \"firstName\", \"lastName\", CAST(\"userId\" AS VARCHAR)) END")
+
+CONFORM_LISTENS_SQL = f"""
+SELECT ts AS event_ts, artist, song, listen_duration, song_duration, state, city, {_USERNAME} AS username,
+       gender AS user_gender, level AS user_type, CAST(ts AS DATE) AS t_date
+FROM {_LISTEN_TIME}"""
+
+CONFORM_PAGE_VIEWS_SQL = f"""
+SELECT ts AS event_ts, page, TRY_CAST(floor(duration) AS INTEGER) AS duration, artist, state, city,
+       gender AS user_gender, level AS user_type, {_USERNAME} AS username, CAST(ts AS DATE) AS t_date
+FROM {PARSED_PAGE_VIEWS} WHERE ts IS NOT NULL"""
+
+CONFORM_AUTH_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS artist, state, city, ts AS registration_ts, CAST(ts AS DATE) AS t_date
+FROM {PARSED_AUTHS} WHERE ts IS NOT NULL"""
+
+STAGE_RETENTION_WINDOW_SQL = (_stage_select(LISTENS, with_offset=False) + PARSED_LISTENS
+                              + " WHERE make_date(year, month, day) BETWEEN DATE '2026-02-06' AND DATE '2026-03-07'")
+
+DEDUP_LISTENS_SQL = "SELECT DISTINCT " + _stage_select(LISTENS, with_offset=False)[len("SELECT "):] \
+    + PARSED_LISTENS + " WHERE ts IS NOT NULL"
+
+_IDENTITY = '"userId", "sessionId", "itemInSession", ts'
+_COMPLETE = '"userId" IS NOT NULL AND "sessionId" IS NOT NULL AND "itemInSession" IS NOT NULL AND ts IS NOT NULL'
+
+TOPIC_CONSISTENCY_CHECK_SQL = f"""
+WITH l AS (SELECT DISTINCT {_IDENTITY} FROM {PARSED_LISTENS} WHERE {_COMPLETE}),
+p AS (SELECT DISTINCT {_IDENTITY} FROM {PARSED_PAGE_VIEWS} WHERE {_COMPLETE} AND page = 'NextSong')
+SELECT 'listen_only' AS side, * FROM (SELECT * FROM l EXCEPT SELECT * FROM p)
+UNION ALL
+SELECT 'page_view_only' AS side, * FROM (SELECT * FROM p EXCEPT SELECT * FROM l)"""
+
+
+def _quality_rows(topic: Topic, sql: str) -> str:
+    return f"""
+SELECT '{topic.name}' AS topic, CAST(ts AS DATE) AS event_day, COUNT(*) AS records,
+       COUNT(*) FILTER (WHERE json_type(TRY_CAST(TRY(decode(value)) AS JSON)) IS DISTINCT FROM 'OBJECT') AS unreadable,
+       COUNT(*) FILTER (WHERE json_type(TRY_CAST(TRY(decode(value)) AS JSON)) = 'OBJECT' AND "userId" IS NULL) AS no_user,
+       COUNT(value) - COUNT(DISTINCT value) AS repeats
+FROM {sql} GROUP BY ALL"""
+
+
+WIRE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _quality_rows(t, sql) for t, sql in ((LISTENS, PARSED_LISTENS), (PAGE_VIEWS, PARSED_PAGE_VIEWS), (AUTHS, PARSED_AUTHS)))
+
+
+def _quarantine_rows(topic: Topic, sql: str) -> str:
+    readable = "json_type(TRY_CAST(TRY(decode(value)) AS JSON)) = 'OBJECT'"
+    return f"""
+SELECT '{topic.name}' AS topic, kafka_offset,
+       CASE WHEN NOT coalesce({readable}, false) THEN 'unreadable' ELSE 'no_event_time' END AS reason,
+       decode(value) AS raw_value
+FROM {sql} WHERE NOT coalesce({readable}, false) OR ts IS NULL"""
+
+
+QUARANTINE_UNREADABLE_RECORDS_SQL = " UNION ALL ".join(
+    _quarantine_rows(t, sql) for t, sql in ((LISTENS, PARSED_LISTENS), (PAGE_VIEWS, PARSED_PAGE_VIEWS), (AUTHS, PARSED_AUTHS)))
+
+REGISTRATION_COHORT_RETENTION_SQL = f"""
+SELECT strftime(make_timestamp(registration * 1000), '%Y-%m') AS cohort_month, event_day,
+       COUNT(DISTINCT "userId") AS active_users
+FROM {_TIMED_PAGE_VIEWS}
+WHERE "userId" IS NOT NULL AND registration BETWEEN -62135596800000 AND 253402300799999
+GROUP BY ALL"""
+
+FAILED_SIGNIN_BURSTS_SQL = f"""
+SELECT "userId", date_trunc('hour', ts) AS hour_start, COUNT(*) AS failures
+FROM (SELECT DISTINCT {", ".join(f'"{c}"' for c in AUTHS.stage_columns)} FROM {PARSED_AUTHS}
+      WHERE ts IS NOT NULL AND "userId" IS NOT NULL AND success = false)
+GROUP BY ALL HAVING COUNT(*) >= 3"""
+
+USER_PROFILE_LATEST_SQL = f"""
+SELECT "userId", "firstName", "lastName", gender, level, registration, city, state, zip, ts AS last_seen
+FROM {_TIMED_PAGE_VIEWS} WHERE "userId" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "userId" ORDER BY ts DESC, "itemInSession" DESC NULLS LAST,
+                           "firstName" DESC NULLS LAST, "lastName" DESC NULLS LAST) = 1"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT "userId", level, ts, "itemInSession",
+         lag(level) OVER (PARTITION BY "userId" ORDER BY ts, "itemInSession" NULLS FIRST) AS prev
+  FROM {_TIMED_PAGE_VIEWS} WHERE "userId" IS NOT NULL AND level IS NOT NULL)
+SELECT "userId", level, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY "userId" ORDER BY ts, "itemInSession" NULLS FIRST) AS valid_to
+FROM r WHERE prev IS NULL OR prev <> level"""
+
+SESSIONIZE_BY_INACTIVITY_SQL = f"""
+WITH p AS (SELECT "userId", ts, COUNT(*) AS n FROM {_TIMED_PAGE_VIEWS} WHERE "userId" IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_ms(ts) - epoch_ms(lag(ts) OVER w) > 1800000
+                     THEN 1 ELSE 0 END AS is_start
+      FROM p WINDOW w AS (PARTITION BY "userId" ORDER BY ts)),
+g AS (SELECT *, sum(is_start) OVER (PARTITION BY "userId" ORDER BY ts) AS sid FROM s)
+SELECT "userId", min(ts) AS session_start, max(ts) AS session_end, sum(n) AS events FROM g GROUP BY "userId", sid"""

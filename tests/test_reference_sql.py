@@ -37,6 +37,19 @@ CASES = {
     "late_rows_missed_by_core": (quality.late_rows_missed_by_core, R.LATE_ROWS_MISSED_BY_CORE_SQL),
     "ingest_late_records": (quality.ingest_late_records, R.INGEST_LATE_RECORDS_SQL),
     "artist_name_variants": (quality.artist_name_variants, R.ARTIST_NAME_VARIANTS_SQL),
+    "conform_listens": (pipeline.conform_listen_records, R.CONFORM_LISTENS_SQL),
+    "conform_page_views": (pipeline.conform_page_view_records, R.CONFORM_PAGE_VIEWS_SQL),
+    "conform_auth": (pipeline.conform_auth_records, R.CONFORM_AUTH_SQL),
+    "stage_retention_window": (pipeline.stage_retention_window, R.STAGE_RETENTION_WINDOW_SQL),
+    "dedup_listens": (quality.dedup_listens, R.DEDUP_LISTENS_SQL),
+    "topic_consistency_check": (quality.topic_consistency_check, R.TOPIC_CONSISTENCY_CHECK_SQL),
+    "wire_quality_report": (quality.wire_quality_report, R.WIRE_QUALITY_REPORT_SQL),
+    "quarantine_unreadable_records": (quality.quarantine_unreadable_records, R.QUARANTINE_UNREADABLE_RECORDS_SQL),
+    "registration_cohort_retention": (activity.registration_cohort_retention, R.REGISTRATION_COHORT_RETENTION_SQL),
+    "failed_signin_bursts": (activity.failed_signin_bursts, R.FAILED_SIGNIN_BURSTS_SQL),
+    "user_profile_latest": (activity.user_profile_latest, R.USER_PROFILE_LATEST_SQL),
+    "user_level_history": (activity.user_level_history, R.USER_LEVEL_HISTORY_SQL),
+    "sessionize_by_inactivity": (activity.sessionize_by_inactivity, R.SESSIONIZE_BY_INACTIVITY_SQL),
 }
 
 
