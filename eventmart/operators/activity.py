@@ -37,10 +37,14 @@ def rolling_active_users(page_views: DataFrame, days: int = ROLLING_DAYS) -> Dat
     the first to the last with activity gets a row, idle days included; the
     calendar comes from the data's own first and last day.
     """
-    active = timed(page_views).where(F.col("userId").isNotNull()).select("userId", "event_day").distinct()
-    spread = active.select("userId", F.explode(F.sequence(
+    # One distinct (day, account) set feeds both the calendar and the counts,
+    # so the page views are scanned and shuffled once. Guests keep their day
+    # in the calendar through a NULL account, which the distinct count skips;
+    # filtering them out here would give the two branches different plans.
+    pairs = timed(page_views).select("event_day", "userId").distinct()
+    spread = pairs.select("userId", F.explode(F.sequence(
         F.col("event_day"), F.date_add("event_day", days - 1))).alias("window_day"))
-    bounds = timed(page_views).agg(F.min("event_day").alias("lo"), F.max("event_day").alias("hi"))
+    bounds = pairs.agg(F.min("event_day").alias("lo"), F.max("event_day").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("event_day"))
     counts = spread.groupBy(F.col("window_day").alias("event_day")).agg(
         F.count_distinct("userId").alias("active_7d"))
