@@ -308,3 +308,94 @@ s AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_ms(ts) - epoch_ms(lag(
       FROM p WINDOW w AS (PARTITION BY "userId" ORDER BY ts)),
 g AS (SELECT *, sum(is_start) OVER (PARTITION BY "userId" ORDER BY ts) AS sid FROM s)
 SELECT "userId", min(ts) AS session_start, max(ts) AS session_end, sum(n) AS events FROM g GROUP BY "userId", sid"""
+
+# ---- streams: the stage holds every record once, parsed --------------------
+
+INGEST_LISTEN_STREAM_SQL = _stage_select(LISTENS, with_offset=False) + PARSED_LISTENS
+INGEST_PAGE_VIEW_STREAM_SQL = _stage_select(PAGE_VIEWS, with_offset=False) + PARSED_PAGE_VIEWS
+INGEST_AUTH_STREAM_SQL = _stage_select(AUTHS, with_offset=False) + PARSED_AUTHS
+
+INGEST_RESTART_AFTER_STOP_SQL = f"SELECT year, month, day, COUNT(*) AS rows FROM {PARSED_LISTENS} GROUP BY ALL"
+
+INGEST_ALL_TOPICS_SQL = " UNION ALL ".join(
+    f"SELECT '{t.name}' AS topic, year, month, day, COUNT(*) AS rows FROM {sql} GROUP BY ALL"
+    for t, sql in ((LISTENS, PARSED_LISTENS), (PAGE_VIEWS, PARSED_PAGE_VIEWS), (AUTHS, PARSED_AUTHS)))
+
+STREAMING_ARTIST_WINDOW_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start, artist, COUNT(*) AS listens
+FROM {PARSED_LISTENS} WHERE ts IS NOT NULL GROUP BY ALL"""
+
+STREAMING_ACTIVE_USERS_WINDOW_SQL = f"""
+SELECT date_trunc('hour', ts) AS window_start, COUNT(DISTINCT "userId") AS users
+FROM {PARSED_PAGE_VIEWS} WHERE ts IS NOT NULL AND "userId" IS NOT NULL GROUP BY ALL"""
+
+STREAM_TO_MARTS_SQL = f"""
+SELECT CAST(ts AS DATE) AS t_date, artist, COUNT(*) AS streams
+FROM {_LISTEN_TIME} WHERE {_COUNTED} GROUP BY ALL"""
+
+# ---- loads onto a copy of listen_core ---------------------------------------
+
+_DAY_LISTENS = f"(SELECT * FROM {_LISTEN_TIME} WHERE CAST(ts AS DATE) = DATE '2026-02-21')"
+
+CORE_SURROGATE_KEYS_SQL = f"""
+SELECT COUNT(*) AS rows_loaded, COUNT(*) AS distinct_sk, CAST(0 AS BIGINT) AS null_sk FROM {_DAY_LISTENS}"""
+
+LOAD_DAY_ALL_TOPICS_SQL = f"""
+SELECT 'listen_events' AS topic, true AS loaded, COUNT(*) AS rows_written,
+       CASE WHEN COUNT(*) > 0 THEN DATE '2026-02-21' ELSE DATE '2026-02-20' END AS mark_after
+FROM {PARSED_LISTENS} WHERE CAST(ts AS DATE) = DATE '2026-02-21'
+UNION ALL
+SELECT 'page_view_events', true, COUNT(*), CASE WHEN COUNT(*) > 0 THEN DATE '2026-02-21' END
+FROM {PARSED_PAGE_VIEWS} WHERE CAST(ts AS DATE) = DATE '2026-02-21'
+UNION ALL
+SELECT 'auth_events', true, COUNT(*), CASE WHEN COUNT(*) > 0 THEN DATE '2026-02-21' END
+FROM {PARSED_AUTHS} WHERE CAST(ts AS DATE) = DATE '2026-02-21'"""
+
+BACKFILL_MISSED_DAYS_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2026-02-21', DATE '2026-03-07', INTERVAL 1 DAY)) AS DATE) AS load_day),
+n AS (SELECT CAST(ts AS DATE) AS load_day, COUNT(*) AS rows_written FROM {PARSED_LISTENS} WHERE ts IS NOT NULL GROUP BY 1)
+SELECT load_day, coalesce(rows_written, 0) AS rows_written,
+       coalesce(max(CASE WHEN rows_written > 0 THEN load_day END) OVER (ORDER BY load_day), DATE '2026-02-20') AS mark_after
+FROM days LEFT JOIN n USING (load_day)"""
+
+_CORE_AFTER_BACKFILL = f"""(
+  SELECT t_date, artist, song, listen_duration, song_duration, state, username, user_gender, user_type, event_ts
+  FROM listen_core
+  UNION ALL
+  SELECT CAST(ts AS DATE), artist, song, listen_duration, song_duration, state,
+         {_USERNAME}, gender, level, ts
+  FROM {_LISTEN_TIME} WHERE CAST(ts AS DATE) BETWEEN DATE '2026-02-21' AND DATE '2026-03-07'
+)"""
+
+MATERIALIZE_MARTS_INCREMENTAL_SQL = f"""
+WITH c AS {_CORE_AFTER_BACKFILL}
+SELECT 'users' AS mart, t_date, COUNT(*) AS rows, CAST(sum(amount) AS BIGINT) AS total FROM (
+  SELECT t_date, COUNT(DISTINCT username) AS amount FROM c GROUP BY t_date, user_gender, user_type) GROUP BY ALL
+UNION ALL
+SELECT 'song_streams', t_date, COUNT(*), CAST(sum(streams) AS BIGINT) FROM (
+  SELECT t_date, COUNT(*) AS streams FROM c WHERE {_COUNTED} GROUP BY t_date, artist, song) GROUP BY ALL
+UNION ALL
+SELECT 'artist_streams', t_date, COUNT(*), CAST(sum(streams) AS BIGINT) FROM (
+  SELECT t_date, COUNT(*) AS streams FROM c WHERE {_COUNTED} GROUP BY t_date, artist) GROUP BY ALL
+UNION ALL
+SELECT 'state_activity', t_date, COUNT(*), CAST(sum(streams) AS BIGINT) FROM (
+  SELECT t_date, COUNT(*) AS streams FROM c WHERE {_COUNTED} GROUP BY t_date, 'US-' || state) GROUP BY ALL
+UNION ALL
+SELECT 'hourly_streams', t_date, COUNT(*), CAST(sum(streams) AS BIGINT) FROM (
+  SELECT t_date, COUNT(*) AS streams FROM c WHERE {_COUNTED} GROUP BY t_date, strftime(event_ts, '%H')) GROUP BY ALL"""
+
+PUBLISH_MART_VIEWS_SQL = f"""
+SELECT 'v_users' AS view_name, COUNT(*) AS rows FROM ({MART_DAILY_USERS_SQL})
+UNION ALL SELECT 'v_top_songs', COUNT(*) FROM ({MART_SONG_STREAMS_SQL})
+UNION ALL SELECT 'v_top_artists', COUNT(*) FROM ({MART_TOP_ARTISTS_TEN_SQL})
+UNION ALL SELECT 'v_state_activeness', COUNT(*) FROM ({MART_STATE_ACTIVITY_SQL})
+UNION ALL SELECT 'v_streams_permutation', COUNT(*) FROM ({MART_HOURLY_STREAMS_SQL})"""
+
+# ---- artist graphs -----------------------------------------------------------
+
+ARTIST_PAIRS_IN_SESSIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT "userId", "sessionId", artist FROM {PARSED_LISTENS}
+           WHERE ts IS NOT NULL AND "userId" IS NOT NULL AND "sessionId" IS NOT NULL AND artist IS NOT NULL)
+SELECT a.artist AS artist_a, b.artist AS artist_b, COUNT(*) AS sessions
+FROM s a JOIN s b ON a."userId" = b."userId" AND a."sessionId" = b."sessionId" AND a.artist < b.artist
+GROUP BY ALL HAVING COUNT(*) >= 5"""
