@@ -62,6 +62,20 @@ def test_load_guard_sequence(spark, tmp_path):
     assert high_water_mark(spark, core) == D2
 
 
+def test_replace_with_no_stage_rows_empties_only_that_day(spark, tmp_path):
+    stage = str(tmp_path / "stage")
+    core = CoreTable(str(tmp_path / "core"), LISTENS)
+    stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, 1, 10), 0), listen(dt.datetime(2024, 3, 2, 10), 0)]),
+                  LISTENS, stage)
+    load.load_day(spark, stage, core, D1)
+    load.load_day(spark, stage, core, D2)
+    empty_stage = str(tmp_path / "empty_stage")
+    stage_records(spark, wire(spark, ["nope"]), LISTENS, empty_stage)
+    r = load.load_day(spark, empty_stage, core, D2, mode=load.REPLACE)
+    assert (r.outcome, r.rows_written, r.mark_after) == (load.REPLACED, 0, D1)
+    assert [row["t_date"] for row in read_core(spark, core).collect()] == [D1]
+
+
 def test_replay_rejects_bad_calls(spark, tmp_path):
     stage = str(tmp_path / "stage")
     stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, 1, 10), 0)]), LISTENS, stage)
