@@ -63,9 +63,8 @@ def parse_records(wire: DataFrame, topic: Topic, keep: Sequence[str] = ("kafka_o
 def is_readable(value: str = "value") -> Column:
     """True when the payload is a JSON object.
 
-    Spark yields a NULL struct for NULL or empty text and an all-NULL struct
-    for text that is not an object, so an object is recognised by parsing it
-    as a map: only a JSON object gives a non-NULL map.
+    ``json_object_keys`` gives NULL for NULL or empty text, text that is not
+    JSON, and JSON that is not an object, and builds no values, so it is a
+    cheap test that no payload can make fail.
     """
-    as_map = F.from_json(payload_text(value), "map<string,string>")
-    return as_map.isNotNull()
+    return F.json_object_keys(payload_text(value)).isNotNull()
