@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import floor_int, username
+from eventmart.operators.sequence import with_next
 from eventmart.topics import AUTHS, LISTENS, PAGE_VIEWS, Topic
 
 
@@ -25,23 +26,21 @@ def derive_listen_time(listens: DataFrame, tiebreak: Sequence[str] = ()) -> Data
     day's last listen of a session, and any listen without an account or
     session id, counts as played in full. No length gives no listen time.
 
-    The window shuffles on (account, session, day), which spreads even the
-    heaviest account over many tasks. Listens without those keys take no part
-    in the window: they are scattered by a hash of the row instead of being
-    gathered in one NULL group.
+    The next listen is found per (account, session, day) in hourly buckets
+    (see :func:`eventmart.operators.sequence.with_next`), so even a session
+    with a huge share of all listens is not sorted in one task; listens
+    without those keys are scattered rather than gathered in one NULL group.
     """
     keyed = F.col("userId").isNotNull() & F.col("sessionId").isNotNull()
-    day = F.to_date("ts")
-    scatter = F.when(~keyed, F.xxhash64("ts", "itemInSession", "artist", "song", "duration")).otherwise(F.lit(0))
-    w = (Window.partitionBy("userId", "sessionId", day, scatter)
-         .orderBy("ts", "itemInSession", *tiebreak))
-    next_ts = F.lead("ts").over(w)
-    gap_s = F.floor((F.unix_millis(next_ts) - F.unix_millis("ts")) / 1000)
+    rows = listens.withColumn("_day", F.to_date("ts"))
+    rows = with_next(rows, ["userId", "sessionId", "_day"], ["ts", "itemInSession", *tiebreak], ["ts"], keyed)
+    gap_s = F.floor((F.unix_millis("next_ts") - F.unix_millis("ts")) / 1000)
     song = floor_int("duration")
     listened = F.when(song.isNull(), F.lit(None).cast("int")) \
-        .when(keyed & next_ts.isNotNull(), F.least(song.cast("long"), gap_s).cast("int")) \
+        .when(F.col("next_ts").isNotNull(), F.least(song.cast("long"), gap_s).cast("int")) \
         .otherwise(song)
-    return listens.withColumns({"song_duration": song}).withColumn("listen_duration", listened)
+    return (rows.withColumns({"song_duration": song}).withColumn("listen_duration", listened)
+            .drop("_day", "next_ts"))
 
 
 def conform_listens(stage: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:

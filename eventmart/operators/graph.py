@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.operators.sequence import with_next
+
 # PageRank damping factor.
 DAMPING = 0.85
 # Largest change of any rank at which the iteration stops.
@@ -20,9 +22,14 @@ def session_listens(listens: DataFrame) -> DataFrame:
 
 
 def transitions(listens: DataFrame) -> DataFrame:
-    """Weighted edges (src, dst, w): how often a session plays artist dst right after src, src != dst."""
-    w = Window.partitionBy("userId", "sessionId").orderBy("ts", "itemInSession")
-    pairs = session_listens(listens).select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
+    """Weighted edges (src, dst, w): how often a session plays artist dst right after src, src != dst.
+
+    The next listen of a session is found in hourly buckets, so one very
+    long session is not sorted in a single task.
+    """
+    rows = session_listens(listens).select("userId", "sessionId", "ts", "itemInSession", "artist")
+    rows = with_next(rows, ["userId", "sessionId"], ["ts", "itemInSession"], ["artist"], F.lit(True))
+    pairs = rows.select(F.col("artist").alias("src"), F.col("next_artist").alias("dst"))
     return (pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
             .groupBy("src", "dst").agg(F.count("*").cast("double").alias("w")))
 

@@ -171,3 +171,28 @@ def test_session_summary_counts_items_once(spark):
     r = sessions.session_summary(df).collect()
     assert len(r) == 1 and (r[0]["events"], r[0]["listens"]) == (2, 1)
     assert r[0]["last_ts"] - r[0]["first_ts"] == dt.timedelta(hours=3)
+
+
+def test_with_next_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from eventmart.operators.sequence import with_next
+
+    rnd = random.Random(8)
+    rows = []
+    for i in range(600):
+        key = rnd.choice([1, 2, 3, None])
+        t = BASE + dt.timedelta(minutes=rnd.randint(0, 400), seconds=rnd.randint(0, 59))
+        rows.append((key, t, i, rnd.choice(["a", "b", None])))
+    df = spark.createDataFrame(rows, "k long, ts timestamp, item int, artist string")
+    got = {r["item"]: (r["next_ts"], r["next_artist"]) for r in
+           with_next(df, ["k"], ["ts", "item"], ["ts", "artist"], F.col("k").isNotNull()).collect()}
+    want = {}
+    for k in {r[0] for r in rows if r[0] is not None}:
+        seq = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2]))
+        for a, b in zip(seq, seq[1:] + [None]):
+            want[a[2]] = (b[1], b[3]) if b else (None, None)
+    for r in rows:
+        if r[0] is None:
+            want[r[2]] = (None, None)
+    assert got == want
