@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,10 @@ DAMPING = 0.85
 # Largest change of any rank at which the iteration stops.
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 200
+# Iterations between reliable checkpoints of the ranks; in between they are
+# kept in memory and on disk, and recomputed from the last checkpoint if an
+# executor is lost.
+CHECKPOINT_EVERY = 10
 
 
 def session_listens(listens: DataFrame) -> DataFrame:
@@ -40,34 +45,54 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
 
     Nodes are the artists on any edge. A node without out-edges spreads its
     rank evenly over all nodes. Each iteration is one join of ranks with
-    edges and one aggregation; ranks are checkpointed to the session's
-    checkpoint folder every iteration, so lineage stays one step long and a
-    lost executor costs one iteration at most.
+    edges, one aggregation and one small action (largest change and the
+    rank held by nodes without out-edges). Ranks are kept in memory and on
+    disk, and checkpointed to the session's checkpoint folder every
+    ``CHECKPOINT_EVERY`` iterations, so lineage stays short and a lost
+    executor costs at most that many iterations.
     """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-            .checkpoint())
     nodes = (edges.select(F.col("src").alias("artist")).union(edges.select(F.col("dst").alias("artist")))
              .distinct().join(out_w.select(F.col("src").alias("artist"), F.lit(True).alias("has_out")),
                               "artist", "left")
              .checkpoint())
-    n = nodes.count()
+    # Transition shares, plus a zero-weight self row per node that carries the
+    # node's current rank and sink flag through the same join, so each
+    # iteration reads the previous ranks once and its plan grows by one join.
+    moves = (edges.join(out_w, "src")
+             .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"), F.lit(False).alias("self")))
+    stays = nodes.select(F.col("artist").alias("src"), F.col("artist").alias("dst"), F.lit(0.0).alias("p"),
+                         F.lit(True).alias("self"))
+    norm = moves.unionByName(stays).checkpoint()
+    sizes = nodes.agg(F.count("*").alias("n"), F.count_if(F.col("has_out").isNull()).alias("sinks")).first()
+    n = sizes["n"]
     if n == 0:
         return nodes.select("artist", F.lit(0.0).alias("rank"))
     ranks = nodes.select("artist", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_iter):
-        dangling = ranks.where(F.col("has_out").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-        contrib = (ranks.join(norm, ranks["artist"] == norm["src"])
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
+    dangling = sizes["sinks"] / n
+    previous = ranks
+    for iteration in range(1, max_iter + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.select("artist", "has_out", F.col("rank").alias("old"))
-               .join(contrib, F.col("artist") == F.col("dst"), "left")
-               .select("artist", "has_out", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
-               .checkpoint())
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        cached = (ranks.join(norm, ranks["artist"] == norm["src"])
+                  .groupBy(F.col("dst").alias("artist"))
+                  .agg(F.max(F.when(F.col("self"), F.col("has_out"))).alias("has_out"),
+                       F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+                       F.sum(F.col("rank") * F.col("p")).alias("c"))
+                  .select("artist", "has_out", "old", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        new = cached
+        if iteration % CHECKPOINT_EVERY == 0:
+            new = cached.checkpoint()
+            cached.unpersist()
+        # One pass gives both the largest change and the next round's dangling mass.
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                        F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0))
+                        .alias("dangling")).first()
+        previous.unpersist()
+        previous = new
         ranks = new.drop("old")
-        if delta is None or delta < tol:
+        dangling = stats["dangling"]
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select("artist", "rank")
 
