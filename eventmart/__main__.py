@@ -20,7 +20,7 @@ from eventmart.functions import parse_load_date
 from eventmart.plans import activity, discovery, load, pipeline, quality, reports
 from eventmart.session import ensure_utc
 from eventmart.sources.broker import read_kafka_stream, read_landing_stream
-from eventmart.sources.core import CoreTable
+from eventmart.sources.core import CoreTable, create_core_tables
 from eventmart.streaming import ingest
 from eventmart.topics import TOPICS
 
@@ -69,6 +69,8 @@ def _load(args: argparse.Namespace) -> int:
         results = load.load_day_all_topics(spark, stages, cores, day)
     for r in results:
         print(f"{r.topic}\t{r.day}\t{r.outcome}\t{r.rows_written}\t{r.mark_after}")
+    if args.namespace:
+        create_core_tables(spark, args.namespace, cores)
     return 1 if any(r.outcome == load.FAILED for r in results) else 0
 
 
@@ -104,6 +106,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--day", help="dd.mm.yyyy; yesterday (UTC) when omitted")
     p.add_argument("--mode", choices=[load.APPEND, load.REPLACE], default=load.APPEND)
     p.add_argument("--topics", nargs="+", default=list(TOPICS), choices=list(TOPICS))
+    p.add_argument("--namespace", help="also register the core tables in this catalog namespace")
     p.set_defaults(run=_load)
 
     p = sub.add_parser("report", help="run a batch job over a folder of tables")

@@ -4,6 +4,8 @@ from eventmart.sources.broker import kafka_options, read_kafka_stream, read_land
 from eventmart.sources.core import (
     CoreTable,
     append_partitioned,
+    clear_partition,
+    create_core_tables,
     high_water_mark,
     read_core,
     replace_partitions,
@@ -14,6 +16,8 @@ from eventmart.sources.tables import read_table, read_wire, workspace
 __all__ = [
     "CoreTable",
     "append_partitioned",
+    "clear_partition",
+    "create_core_tables",
     "high_water_mark",
     "kafka_options",
     "read_core",

@@ -169,3 +169,25 @@ def test_incremental_profiles_equal_one_pass(spark, tables):
     fresh = accounts.latest_profiles(parsed(spark, tables, PAGE_VIEWS, keep=()))
     assert inc.count() == fresh.count()
     assert inc.exceptAll(fresh).count() == 0 and fresh.exceptAll(inc).count() == 0
+
+
+def test_core_tables_in_a_namespace_and_preview(spark, tmp_path, capsys):
+    from eventmart.sources.core import create_core_tables
+    from eventmart.topics import TOPICS
+
+    stage = str(tmp_path / "stage")
+    stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, 1, 10), 0)]), LISTENS, stage)
+    cores = {n: CoreTable(str(tmp_path / "core" / n), t) for n, t in TOPICS.items()}
+    load.load_day(spark, stage, cores[LISTENS.name], D1, preview=True)
+    assert "root" in capsys.readouterr().out
+    names = create_core_tables(spark, "test_core", cores, str(tmp_path / "ns"))
+    assert spark.table("test_core.listen_events").count() == 1
+    assert spark.table("test_core.auth_events").count() == 0
+    assert spark.table("test_core.listen_events").schema["t_date"].dataType.simpleString() == "date"
+    assert names[0] == "test_core.listen_events"
+    load.load_day(spark, stage, cores[LISTENS.name], D1, mode=load.REPLACE)
+    stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, 2, 10), 0)], start=50), LISTENS, stage)
+    load.load_day(spark, stage, cores[LISTENS.name], D2)
+    from eventmart.sources.core import refresh_core_table
+    refresh_core_table(spark, "test_core.listen_events")
+    assert spark.table("test_core.listen_events").count() == 2
