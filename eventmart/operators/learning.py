@@ -93,19 +93,22 @@ def taste_features(core: DataFrame, top_artists: int = 200) -> tuple[DataFrame,
     """Per account, the share of its plays going to each of the ``top_artists`` most played artists.
 
     A bounded feature set keeps vectors small however many artists exist;
-    plays of all other artists go to one "other" share.
+    plays of all other artists go to one "other" share. The top artists are
+    a table of at most ``top_artists`` rows, joined by broadcast.
     """
     rows = core.where(F.col("username").isNotNull() & F.col("artist").isNotNull())
-    top = [r["artist"] for r in rows.groupBy("artist").count()
-           .orderBy(F.desc("count"), F.asc("artist")).limit(top_artists).collect()]
-    idx = {a: i for i, a in enumerate(top)}
-    slot = F.coalesce(*[F.when(F.col("artist") == F.lit(a), F.lit(i)) for a, i in idx.items()],
-                      F.lit(len(top))) if top else F.lit(0)
-    counts = rows.groupBy("username", slot.alias("slot")).agg(F.count("*").alias("n"))
+    top = (rows.groupBy("artist").agg(F.count("*").alias("plays"))
+           .orderBy(F.desc("plays"), F.asc("artist")).limit(top_artists))
+    slots = top.select("artist", (F.row_number().over(Window.orderBy(F.desc("plays"), F.asc("artist"))) - 1)
+                       .alias("slot"))
+    other = top_artists
+    counts = (rows.join(F.broadcast(slots), "artist", "left")
+              .groupBy("username", F.coalesce("slot", F.lit(other)).alias("slot"))
+              .agg(F.count("*").alias("n")))
     totals = counts.groupBy("username").agg(F.sum("n").alias("total"))
     shares = counts.join(totals, "username").withColumn("share", F.col("n") / F.col("total"))
-    cols = [f"s{i}" for i in range(len(top) + 1)]
-    wide = shares.groupBy("username").pivot("slot", list(range(len(top) + 1))).agg(F.first("share"))
+    cols = [f"s{i}" for i in range(top_artists + 1)]
+    wide = shares.groupBy("username").pivot("slot", list(range(top_artists + 1))).agg(F.first("share"))
     wide = wide.toDF("username", *cols).fillna(0.0, cols)
     return wide, cols
 
