@@ -44,13 +44,15 @@ def play_counts(core: DataFrame, until: dt.date | None = None, after: dt.date |
 
 
 def recommend_artists(plays: DataFrame, k: int = 10, rank: int = 2, reg: float = 0.1, alpha: float = 1.0,
-                      iterations: int = 15, seed: int = 7) -> DataFrame:
+                      iterations: int = 15, seed: int = 7, light_heard: int = 100) -> DataFrame:
     """Top ``k`` artists per account that it has not played, by implicit-feedback ALS.
 
     Play counts are confidence weights. Every account with training plays
-    gets ranks 1..k (fewer only when fewer unplayed artists exist). Candidates
-    per account are ``k`` plus the most artists any account has played, so
-    filtering out played artists can never leave an account short.
+    gets ranks 1..k (fewer only when fewer unplayed artists exist). Scores
+    are exact top lists, in two tiers so no account runs short of
+    candidates: accounts that played at most ``light_heard`` artists get
+    ``k + light_heard`` candidates each; the heavier accounts, usually few,
+    get ``k`` plus the most any of them played, scored for that subset only.
     """
     users = dense_ids(plays, "username", "uid")
     items = dense_ids(plays, "artist", "iid")
@@ -59,8 +61,12 @@ def recommend_artists(plays: DataFrame, k: int = 10, rank: int = 2, reg: float =
     model = ALS(userCol="uid", itemCol="iid", ratingCol="strength", implicitPrefs=True, rank=rank,
                 regParam=reg, alpha=alpha, maxIter=iterations, seed=seed, coldStartStrategy="drop",
                 nonnegative=True).fit(data)
-    most_heard = plays.groupBy("username").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_heard))
+    heard = data.groupBy("uid").agg(F.count("*").alias("heard"))
+    heavy = heard.where(F.col("heard") > light_heard)
+    most_heard = heavy.agg(F.max("heard")).first()[0]
+    recs = model.recommendForAllUsers(k + light_heard).join(heavy.select("uid"), "uid", "left_anti")
+    if most_heard is not None:
+        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("uid"), k + int(most_heard)))
     flat = recs.select("uid", F.posexplode("recommendations").alias("pos", "r")).select(
         "uid", F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score"), "pos")
     flat = flat.join(data.select("uid", "iid"), ["uid", "iid"], "left_anti")

@@ -74,3 +74,14 @@ def test_churn_model_separates_planted_behaviour(spark):
     neg = [r[1] for r in held if not r[0]]
     auc = sum(p > n for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.95
+
+
+def test_every_account_gets_k_unheard_artists_in_both_tiers(spark):
+    # Made-up plays: two accounts heard many artists, the rest few.
+    heard = {0: 25, 1: 20}
+    rows = [(f"u{u}", f"a{a}", 1 + (u * a) % 3) for u in range(12) for a in range(heard.get(u, 3))]
+    plays = spark.createDataFrame(rows, "username string, artist string, plays long")
+    recs = learning.recommend_artists(plays, k=3, light_heard=5)
+    per_user = {r["username"]: r["n"] for r in recs.groupBy("username").count().withColumnRenamed("count", "n").collect()}
+    assert per_user == {f"u{u}": 3 for u in range(1, 12)}  # u0 heard all 25 artists; u1 needs 23 candidates
+    assert recs.join(plays, ["username", "artist"], "left_semi").count() == 0
