@@ -1,8 +1,12 @@
 import os
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+# Spark hands timestamps to Python as local wall-clock times; the tests
+# compare them with UTC values, so the test process runs in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 @pytest.fixture(scope="session")
