@@ -19,11 +19,15 @@ def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
     """Number the distinct values of ``column`` 0..n-1 without a global sort.
 
     Each partition numbers its own values; a table with one row per partition
-    gives each partition's offset. Only that small table is gathered.
+    gives each partition's offset. Only that small table is gathered. The
+    numbered values are checkpointed first, so both uses see one partition
+    assignment even if a stage is recomputed. Needs the session's
+    checkpoint folder.
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
     with_pid = distinct.withColumn("_pid", F.spark_partition_id())
-    local = with_pid.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - 1)
+    local = (with_pid.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - 1)
+             .checkpoint())
     sizes = local.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.withColumn("_offset", F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).fillna(0, ["_offset"])
