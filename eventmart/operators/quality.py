@@ -149,3 +149,21 @@ def arrival_delays(parsed_wire: DataFrame) -> DataFrame:
         F.count_if(F.col("delay_s") > 72 * 3600).alias("over_72h"))
         .select("topic", "event_day", "records", F.col("_q")[0].alias("p50_delay_s"),
                 F.col("_q")[1].alias("p99_delay_s"), "max_delay_s", "over_72h"))
+
+
+def core_day_gaps(stage: DataFrame, core: DataFrame) -> DataFrame:
+    """Per event day up to the core's latest day: staged records, core rows and the difference.
+
+    A day loaded before all its records arrived keeps fewer core rows than
+    the stage now holds; ``missing`` is what replacing that day would add
+    (negative when the core holds rows the stage no longer has). Both sides
+    are counted per day before the join, so only one row per day is joined.
+    """
+    staged = (stage.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("t_date"))
+              .agg(F.count("*").alias("staged")))
+    loaded = core.groupBy("t_date").agg(F.count("*").alias("in_core"))
+    mark = core.agg(F.max("t_date").alias("mark"))
+    days = staged.join(loaded, "t_date", "full_outer").join(F.broadcast(mark), F.col("t_date") <= F.col("mark"))
+    return days.select("t_date", F.coalesce("staged", F.lit(0)).alias("staged"),
+                       F.coalesce("in_core", F.lit(0)).alias("in_core"),
+                       (F.coalesce("staged", F.lit(0)) - F.coalesce("in_core", F.lit(0))).alias("missing"))

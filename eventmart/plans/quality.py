@@ -70,3 +70,8 @@ def artist_name_variants(spark: SparkSession, tables: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
     """How late records of each topic and day reached the broker."""
     return quality.arrival_delays(all_topics(spark, tables))
+
+
+def core_day_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Listen days whose core rows fall short of the staged records, up to the latest loaded day."""
+    return quality.core_day_gaps(parsed(spark, tables, LISTENS, keep=()), listen_core(spark, tables))

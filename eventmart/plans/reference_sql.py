@@ -399,3 +399,11 @@ WITH s AS (SELECT DISTINCT "userId", "sessionId", artist FROM {PARSED_LISTENS}
 SELECT a.artist AS artist_a, b.artist AS artist_b, COUNT(*) AS sessions
 FROM s a JOIN s b ON a."userId" = b."userId" AND a."sessionId" = b."sessionId" AND a.artist < b.artist
 GROUP BY ALL HAVING COUNT(*) >= 5"""
+
+CORE_DAY_GAPS_SQL = f"""
+WITH s AS (SELECT CAST(ts AS DATE) AS t_date, COUNT(*) AS staged FROM {PARSED_LISTENS} WHERE ts IS NOT NULL GROUP BY 1),
+c AS (SELECT t_date, COUNT(*) AS in_core FROM listen_core GROUP BY 1)
+SELECT coalesce(s.t_date, c.t_date) AS t_date, coalesce(staged, 0) AS staged, coalesce(in_core, 0) AS in_core,
+       coalesce(staged, 0) - coalesce(in_core, 0) AS missing
+FROM s FULL OUTER JOIN c ON s.t_date = c.t_date
+WHERE coalesce(s.t_date, c.t_date) <= (SELECT max(t_date) FROM listen_core)"""

@@ -50,6 +50,7 @@ CASES = {
     "user_profile_latest": (activity.user_profile_latest, R.USER_PROFILE_LATEST_SQL),
     "user_level_history": (activity.user_level_history, R.USER_LEVEL_HISTORY_SQL),
     "sessionize_by_inactivity": (activity.sessionize_by_inactivity, R.SESSIONIZE_BY_INACTIVITY_SQL),
+    "core_day_gaps": (quality.core_day_gaps, R.CORE_DAY_GAPS_SQL),
 }
 
 
