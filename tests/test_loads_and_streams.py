@@ -191,3 +191,14 @@ def test_core_tables_in_a_namespace_and_preview(spark, tmp_path, capsys):
     from eventmart.sources.core import refresh_core_table
     refresh_core_table(spark, "test_core.listen_events")
     assert spark.table("test_core.listen_events").count() == 2
+
+
+def test_core_tables_never_replace_a_managed_table(spark, tmp_path):
+    from eventmart.sources.core import create_core_tables
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS guard_ns LOCATION '{tmp_path / 'ns'}'")
+    spark.sql("CREATE TABLE guard_ns.listen_events (x int) USING parquet")
+    spark.sql("INSERT INTO guard_ns.listen_events VALUES (1)")
+    with pytest.raises(ValueError):
+        create_core_tables(spark, "guard_ns", {LISTENS.name: CoreTable(str(tmp_path / "core"), LISTENS)})
+    assert spark.table("guard_ns.listen_events").count() == 1
