@@ -61,17 +61,18 @@ def start_ingest(spark: SparkSession, streams: dict[Topic, DataFrame], root: str
 def supervise(spark: SparkSession, queries: Iterable[StreamingQuery], bounded: bool) -> None:
     """Keep the streams together: when one stops, all stop.
 
-    A bounded run waits for every stream to drain; a failure in any stream
-    stops the others and is raised. An unbounded run blocks until one stream
-    ends, then stops the rest.
+    A bounded run lets every stream drain, but a failure in any stream stops
+    the others at once and is raised. An unbounded run stops the rest as
+    soon as one stream ends for any reason.
     """
     queries = list(queries)
     try:
-        if bounded:
-            for q in queries:
-                q.awaitTermination()
-        else:
+        while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+            failed = any(not q.isActive and q.exception() is not None for q in queries)
+            if failed or not bounded:
+                break
     finally:
         for q in queries:
             if q.isActive:

@@ -202,3 +202,21 @@ def test_core_tables_never_replace_a_managed_table(spark, tmp_path):
     with pytest.raises(ValueError):
         create_core_tables(spark, "guard_ns", {LISTENS.name: CoreTable(str(tmp_path / "core"), LISTENS)})
     assert spark.table("guard_ns.listen_events").count() == 1
+
+
+def test_a_failing_stream_stops_the_others(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [listen(dt.datetime(2024, 3, 1, 10), 0)], 0)
+    good = ingest.stage_writer(read_landing_stream(spark, landing, 1), LISTENS,
+                               str(tmp_path / "a" / "data"), str(tmp_path / "a" / "cp"), "1 second").start()
+
+    def explode(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    bad = (read_landing_stream(spark, landing, 1).writeStream.foreachBatch(explode)
+           .option("checkpointLocation", str(tmp_path / "b" / "cp")).start())
+    with pytest.raises(StreamingQueryException):
+        ingest.supervise(spark, [good, bad], bounded=True)
+    assert not good.isActive and not bad.isActive
