@@ -220,3 +220,15 @@ def test_a_failing_stream_stops_the_others(spark, tmp_path):
     with pytest.raises(StreamingQueryException):
         ingest.supervise(spark, [good, bad], bounded=True)
     assert not good.isActive and not bad.isActive
+
+
+def test_only_complete_days_load_until_input_ends(spark, tmp_path):
+    stage = str(tmp_path / "stage")
+    core = CoreTable(str(tmp_path / "core"), LISTENS)
+    stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, d, 10), 0) for d in (1, 2, 3, 4, 5)]), LISTENS, stage)
+    # The clock is 5 March 10:00; with 72 hours of lateness only 1 March has surely all its records.
+    got = [r.day for r in load.load_completed_days(spark, stage, core)]
+    assert got == [D1]
+    got = [r.day for r in load.load_completed_days(spark, stage, core, final=True)]
+    assert got == [D2, D3, dt.date(2024, 3, 4), dt.date(2024, 3, 5)]
+    assert read_core(spark, core).count() == 5
