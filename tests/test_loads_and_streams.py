@@ -232,3 +232,16 @@ def test_only_complete_days_load_until_input_ends(spark, tmp_path):
     got = [r.day for r in load.load_completed_days(spark, stage, core, final=True)]
     assert got == [D2, D3, dt.date(2024, 3, 4), dt.date(2024, 3, 5)]
     assert read_core(spark, core).count() == 5
+
+
+def test_one_failing_topic_does_not_stop_the_others(spark, tmp_path):
+    from eventmart.topics import AUTHS
+
+    stage = str(tmp_path / "stage")
+    stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, 1, 10), 0)]), LISTENS, stage)
+    bad_core = tmp_path / "bad_core"
+    bad_core.write_text("made-up: a file where a table folder should be")
+    cores = {AUTHS.name: CoreTable(str(bad_core), AUTHS), LISTENS.name: CoreTable(str(tmp_path / "core"), LISTENS)}
+    results = {r.topic: r.outcome for r in load.load_day_all_topics(
+        spark, {AUTHS.name: str(tmp_path / "no_stage"), LISTENS.name: stage}, cores, D1)}
+    assert results == {AUTHS.name: load.FAILED, LISTENS.name: load.LOADED}
