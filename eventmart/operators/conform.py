@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import floor_int, username
 from eventmart.operators.sequence import with_next
+from eventmart.operators.sessions import SESSION_GAP_S
 from eventmart.topics import AUTHS, LISTENS, PAGE_VIEWS, Topic
 
 
@@ -43,6 +44,33 @@ def derive_listen_time(listens: DataFrame, tiebreak: Sequence[str] = ()) -> Data
             .drop("_day", "next_ts"))
 
 
+def derive_inactivity_listen_time(listens: DataFrame, gap_s: int = SESSION_GAP_S,
+                                  tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Add ``inactivity_listen_duration``: listen time under inactivity sessions.
+
+    The same rule as :func:`derive_listen_time` with the session taken from
+    activity instead of the app's session id: within an account's listens
+    of one UTC day, ordered by ``ts``, ``itemInSession`` and ``tiebreak``, a
+    listen lasted until the next one began, capped at the song's length, as
+    long as that next listen came at most ``gap_s`` seconds later. A longer
+    gap ends the session, so the listen counts as played in full, as does
+    the day's last listen and any listen without an account. Only the
+    session rule differs, so the two columns can be compared listen by
+    listen.
+    """
+    keyed = F.col("userId").isNotNull()
+    rows = listens.withColumn("_day", F.to_date("ts"))
+    rows = with_next(rows, ["userId", "_day"], ["ts", "itemInSession", *tiebreak], ["ts"], keyed,
+                     prefix="_acct_next_")
+    gap_ms = F.unix_millis("_acct_next_ts") - F.unix_millis("ts")
+    song = floor_int("duration")
+    same_session = F.col("_acct_next_ts").isNotNull() & (gap_ms <= gap_s * 1000)
+    listened = F.when(song.isNull(), F.lit(None).cast("int")) \
+        .when(same_session, F.least(song.cast("long"), F.floor(gap_ms / 1000)).cast("int")) \
+        .otherwise(song)
+    return rows.withColumn("inactivity_listen_duration", listened).drop("_day", "_acct_next_ts")
+
+
 def conform_listens(stage: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Stage listens with an event time to the core listen columns (no ``sk``)."""
     timed = stage.where(F.col("ts").isNotNull())

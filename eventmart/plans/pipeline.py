@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators import marts
-from eventmart.operators.conform import conform_auth, conform_listens, conform_page_views, derive_listen_time
+from eventmart.operators.conform import (conform_auth, conform_listens, conform_page_views,
+                                         derive_inactivity_listen_time, derive_listen_time)
 from eventmart.operators.stage import RETENTION_DAYS, retention_window, select_day
 from eventmart.plans.common import parsed
 from eventmart.topics import AUTHS, LISTENS, PAGE_VIEWS
@@ -51,6 +52,22 @@ def listen_time(spark: SparkSession, tables: str) -> DataFrame:
         "kafka_offset", "listen_duration", "song_duration")
 
 
+def sessionized_listen_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Each listen's played seconds under both session rules, side by side.
+
+    ``listen_duration`` ends a session where the app's session id changes,
+    ``inactivity_listen_duration`` where the account was idle for more than
+    30 minutes; both cut at the UTC day, as the daily load does. Where they
+    differ, the app's ids and the account's activity disagree about when
+    listening stopped.
+    """
+    stage = parsed(spark, tables, LISTENS).where(F.col("ts").isNotNull())
+    both = derive_inactivity_listen_time(derive_listen_time(stage, tiebreak=["kafka_offset"]),
+                                         tiebreak=["kafka_offset"])
+    return both.select("kafka_offset", "userId", "ts", "song_duration", "listen_duration",
+                       "inactivity_listen_duration")
+
+
 def wire_to_state_activity(spark: SparkSession, tables: str) -> DataFrame:
     """End to end in batch: raw listen records to counted streams per day and state."""
     core_rows = conform_listens(parsed(spark, tables, LISTENS), tiebreak=["kafka_offset"])

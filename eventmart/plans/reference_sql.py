@@ -95,6 +95,22 @@ _LISTEN_TIME = f"""(
 
 DERIVE_LISTEN_TIME_SQL = f"SELECT kafka_offset, listen_duration, song_duration FROM {_LISTEN_TIME}"
 
+# Listen time under inactivity sessions: the gap to the account's next listen that UTC day,
+# capped at the song length, when it is at most 30 minutes; otherwise the whole song.
+SESSIONIZED_LISTEN_TIME_SQL = f"""
+SELECT kafka_offset, "userId", ts, song_duration, listen_duration,
+       CASE WHEN song_duration IS NULL THEN NULL
+            WHEN acct_next_ts IS NOT NULL AND epoch_ms(acct_next_ts) - epoch_ms(ts) <= 1800000
+              THEN CAST(least(song_duration, floor((epoch_ms(acct_next_ts) - epoch_ms(ts)) / 1000)) AS INTEGER)
+            ELSE song_duration
+       END AS inactivity_listen_duration
+FROM (
+  SELECT *, CASE WHEN "userId" IS NOT NULL THEN
+              lead(ts) OVER (PARTITION BY "userId", CAST(ts AS DATE)
+                             ORDER BY ts, "itemInSession" NULLS FIRST, kafka_offset) END AS acct_next_ts
+  FROM {_LISTEN_TIME}
+)"""
+
 # Counted stream: strictly more than 30% of the song played, zero or NULL length never counts.
 _COUNTED = "(listen_duration / nullif(song_duration, 0) > 0.3)"
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import marts
-from eventmart.operators.conform import conform_listens, derive_listen_time
+from eventmart.operators.conform import conform_listens, derive_inactivity_listen_time, derive_listen_time
 from eventmart.operators.parse import is_readable, parse_records
 from eventmart.operators.stage import retention_window, select_day
 from eventmart.topics import AUTHS, LISTENS, PAGE_VIEWS, WIRE_SCHEMA
@@ -133,6 +133,31 @@ def test_listen_time_from_next_listen(spark):
         key=str)
 
 
+def test_listen_time_under_both_session_rules(spark):
+    def at(h, m, s=0):
+        return dt.datetime(2024, 3, 1) + dt.timedelta(hours=h, minutes=m, seconds=s)
+
+    # (offset, ts, userId, sessionId, itemInSession, duration)
+    rows = [
+        (0, at(10, 0), 1, 1, 0, 400.5),     # app session 1 ends here; the account goes on 5 min later
+        (1, at(10, 5), 1, 2, 0, 2000.0),    # next listen exactly 30 min later: same inactivity session
+        (2, at(10, 35), 1, 2, 1, 2500.0),   # next listen 30 min 1 s later: a new inactivity session
+        (3, at(11, 5, 1), 1, 2, 2, 100.0),  # delivered twice
+        (4, at(11, 5, 1), 1, 2, 2, 100.0),
+        (5, at(23, 59, 50), 1, 2, 3, 60.0),  # last listen of the day
+        (6, at(24, 0, 10), 1, 2, 4, 30.0),
+        (7, at(10, 0), None, 9, 0, 90.0),
+        (8, at(10, 0), 3, 3, 0, None),
+    ]
+    df = spark.createDataFrame([(*r, "artist", "song") for r in rows],
+                               "kafka_offset long, ts timestamp, userId long, sessionId int, itemInSession int, "
+                               "duration double, artist string, song string")
+    both = derive_inactivity_listen_time(derive_listen_time(df, ["kafka_offset"]), tiebreak=["kafka_offset"])
+    got = {r["kafka_offset"]: (r["listen_duration"], r["inactivity_listen_duration"]) for r in both.collect()}
+    assert got == {0: (400, 300), 1: (1800, 1800), 2: (1801, 2500), 3: (0, 0), 4: (100, 100),
+                   5: (60, 60), 6: (30, 30), 7: (90, 90), 8: (None, None)}
+
+
 def test_conform_listens_username_and_day(spark):
     # Names are made up for the test.
     stage = parse_records(wire(spark, [

@@ -48,7 +48,8 @@ def test_top_k_per_day_limits_before_the_shuffle(spark, tables, capsys):
 
 @pytest.mark.parametrize("job", [pipeline.wire_to_state_activity, reports.mart_daily_users,
                                  activity.sessionize_by_inactivity, activity.user_level_history,
-                                 quality.wire_quality_report, quality.topic_consistency_check])
+                                 quality.wire_quality_report, quality.topic_consistency_check,
+                                 pipeline.sessionized_listen_time])
 def test_main_jobs_run_no_python(spark, tables, capsys, job):
     plan = plan_of(job(spark, tables), capsys)
     assert "EvalPython" not in plan and "MapInPandas" not in plan and "PythonUDF" not in plan
