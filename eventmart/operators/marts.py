@@ -143,3 +143,19 @@ MARTS = {
     "v_state_activeness": state_activity,
     "v_streams_permutation": hourly_streams,
 }
+
+
+def streams_by_session_rule(listens: DataFrame, threshold: float = COUNTED_SHARE) -> DataFrame:
+    """Per listen day: listens, counted streams under each session rule, and listens the rules disagree on.
+
+    ``listens`` carries ``ts``, ``song_duration`` and the played seconds of
+    both rules, ``listen_duration`` (app session ids) and
+    ``inactivity_listen_duration`` (30-minute inactivity). A listen differs
+    when its two played times are not equal, NULLs compared as values.
+    """
+    return listens.groupBy(F.to_date("ts").alias("t_date")).agg(
+        F.count("*").alias("listens"),
+        F.count_if(counted_stream(threshold)).alias("app_session_streams"),
+        F.count_if(counted_stream(threshold, listened="inactivity_listen_duration")).alias("inactivity_session_streams"),
+        F.count_if(~F.col("listen_duration").eqNullSafe(F.col("inactivity_listen_duration"))).alias("listens_differing"),
+    )

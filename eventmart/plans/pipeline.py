@@ -68,6 +68,11 @@ def sessionized_listen_time(spark: SparkSession, tables: str) -> DataFrame:
                        "inactivity_listen_duration")
 
 
+def session_rule_comparison_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per listen day, counted streams under app sessions and under inactivity sessions."""
+    return marts.streams_by_session_rule(sessionized_listen_time(spark, tables))
+
+
 def wire_to_state_activity(spark: SparkSession, tables: str) -> DataFrame:
     """End to end in batch: raw listen records to counted streams per day and state."""
     core_rows = conform_listens(parsed(spark, tables, LISTENS), tiebreak=["kafka_offset"])

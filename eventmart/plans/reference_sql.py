@@ -111,6 +111,13 @@ FROM (
   FROM {_LISTEN_TIME}
 )"""
 
+SESSION_RULE_COMPARISON_DAILY_SQL = f"""
+SELECT CAST(ts AS DATE) AS t_date, COUNT(*) AS listens,
+       count_if(listen_duration / nullif(song_duration, 0) > 0.3) AS app_session_streams,
+       count_if(inactivity_listen_duration / nullif(song_duration, 0) > 0.3) AS inactivity_session_streams,
+       count_if(listen_duration IS DISTINCT FROM inactivity_listen_duration) AS listens_differing
+FROM ({SESSIONIZED_LISTEN_TIME_SQL}) GROUP BY ALL"""
+
 # Counted stream: strictly more than 30% of the song played, zero or NULL length never counts.
 _COUNTED = "(listen_duration / nullif(song_duration, 0) > 0.3)"
 

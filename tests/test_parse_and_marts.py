@@ -156,6 +156,8 @@ def test_listen_time_under_both_session_rules(spark):
     got = {r["kafka_offset"]: (r["listen_duration"], r["inactivity_listen_duration"]) for r in both.collect()}
     assert got == {0: (400, 300), 1: (1800, 1800), 2: (1801, 2500), 3: (0, 0), 4: (100, 100),
                    5: (60, 60), 6: (30, 30), 7: (90, 90), 8: (None, None)}
+    per_day = {tuple(r) for r in marts.streams_by_session_rule(both).collect()}
+    assert per_day == {(dt.date(2024, 3, 1), 8, 6, 6, 2), (dt.date(2024, 3, 2), 1, 1, 1, 0)}
 
 
 def test_conform_listens_username_and_day(spark):

@@ -12,6 +12,8 @@ CASES = {
     "parse_auth_records": (pipeline.parse_auth_records, R.PARSE_AUTH_RECORDS_SQL),
     "derive_listen_time": (pipeline.listen_time, R.DERIVE_LISTEN_TIME_SQL),
     "sessionized_listen_time": (pipeline.sessionized_listen_time, R.SESSIONIZED_LISTEN_TIME_SQL),
+    "session_rule_comparison_daily": (pipeline.session_rule_comparison_daily,
+                                      R.SESSION_RULE_COMPARISON_DAILY_SQL),
     "wire_to_state_activity": (pipeline.wire_to_state_activity, R.WIRE_TO_STATE_ACTIVITY_SQL),
     "stage_day_slice": (pipeline.stage_day_slice, R.STAGE_DAY_SLICE_SQL),
     "core_high_water_mark": (reports.core_high_water_mark, R.CORE_HIGH_WATER_MARK_SQL),
