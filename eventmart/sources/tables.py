@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,24 +26,19 @@ def read_wire(spark: SparkSession, folder: str, wire_table: str) -> DataFrame:
 
 
 def workspace(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job run, under the session's checkpoint folder.
+    """Path of a fresh folder for one job run, under the session's checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage that every
     executor can reach; the run folder lives beneath it so written tables and
     checkpoints survive a lost executor. Only a local-mode session without
-    that setting gets a temporary folder of its own, which is then recorded
-    as the session's checkpoint folder.
+    that setting gets a temporary folder of its own, which becomes the
+    session's checkpoint folder. Spark's writers create the folder itself.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="eventmart-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    root = root.rstrip("/")
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+        context.setCheckpointDir(root)
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
