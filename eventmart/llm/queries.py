@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import chat, dedup, language, quality, secrets
+from eventmart.llm import chat, dedup, language, mixing, packing, quality, secrets
 from eventmart.llm.common import id_remainder
 from eventmart.sources.tables import read_table
 
@@ -45,6 +47,22 @@ def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return dedup.mark_duplicates(read_table(spark, tables, "documents"), largest=True)
 
 
+def tokenizer_file() -> str:
+    """The word tokenizer in the folder that TOKENIZER_DIR names, which every machine has."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 4096."""
+    return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file())
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The position of every document when sources are mixed by the square root of their size."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "source")
+    return mixing.mix(docs, mixing.tempered_weights(docs))
+
+
 def _count(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
