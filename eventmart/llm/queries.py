@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import chat, dedup, language, mixing, packing, quality, secrets
+from eventmart.llm import chat, dedup, language, mixing, packing, quality, secrets, similarity
 from eventmart.llm.common import id_remainder
 from eventmart.sources.tables import read_table
 
@@ -47,6 +47,11 @@ def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return dedup.mark_duplicates(read_table(spark, tables, "documents"), largest=True)
 
 
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return similarity.similar_groups(read_table(spark, tables, "documents"))
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names, which every machine has."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
