@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import chat, dedup, language, mixing, packing, quality, secrets, similarity
+from eventmart.llm import chat, dedup, language, mixing, packing, quality, secrets, similarity, vectors
 from eventmart.llm.common import id_remainder
 from eventmart.sources.tables import read_table
 
@@ -52,6 +52,15 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     return similarity.similar_groups(read_table(spark, tables, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five closest embeddings of every fiftieth one, by inner product of components in steps of 1/256."""
+    rows = read_table(spark, tables, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    usable = rows.where(finite & (F.size("embedding") > 0)).select("vec_id", whole.alias("vector"))
+    return vectors.nearest(usable, usable.where(F.col("vec_id") % 50 == 0), 5)
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names, which every machine has."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

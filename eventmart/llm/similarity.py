@@ -10,11 +10,13 @@ least 0.8. Equal sets are merged first. Then candidates come in two ways:
 
 The boundary is the size at which enumeration starts to cost more than lists.
 
-Only the groups are wanted, so a list first proposes one partner for each
-set, the smallest one of fitting size, and the links that hold form groups.
-A second pass over the lists proposes every pair of different groups that
-the sizes and positions in the lists allow. So copies by the thousand never
-become all pairs, and no link between different groups is missed.
+Only the groups are wanted, so a list first proposes one hub for its sets,
+the one with the fewest rare shingles of its own, and the links that hold
+form groups. A second pass over the lists proposes the pairs of different
+groups that can still be linked: sizes, positions in the list and, as
+Jaccard distance is a metric, the distances to the shared hub rule out the
+others. So copies by the thousand never become all pairs, and no link
+between different groups is missed.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ FREQUENCY_BITS = 18
 SMALL_LIMIT = 16
 #: Members that are verified against one copy of the text they share as partner.
 MEMBERS_TOGETHER = 64
-BROADCAST_ROWS = 20_000
+#: Linked sets are at most this far apart; the last digits leave room for rounding.
+FARTHEST = 0.2 + 1e-9
 
 
 def needed_overlap(a, b):
@@ -143,61 +146,61 @@ def _runs(columns: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([[True], columns[0][1:] != columns[0][:-1]])
 
 
-def _propose_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows (key, n, node, position) sorted by list and size: the rows of lists with company, each with a partner.
+def _propose_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows (key, position, n, node) in that order: the rows of lists with company, each with its hub.
 
-    The partner is the smallest set of the list that is at least four fifths
-    of the row's size. Between batches only the first row of each size is kept.
+    The hub is the first row of the list, or the row itself where the sizes
+    rule a link out.
     """
-    names = ["key", "n", "node", "position"]
+    names = ["key", "position", "n", "node"]
     carried = [np.empty(0, np.int64)] * 4
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = [np.concatenate([c, batch.column(n).to_numpy()]) for c, n in zip(carried, names, strict=True)]
         old = len(carried[0])
-        key, size, node, position = columns
-        begins = _runs(columns)
-        run = np.cumsum(begins)
-        partner = np.searchsorted((run << 32) + size, (run << 32) + -(-4 * size // 5))
-        company = np.bincount(run)[run] > 1
-        company |= run == run[-1]
+        starts = np.flatnonzero(_runs(columns))
+        lengths = np.diff([*starts, len(columns[0])])
+        first = np.repeat(starts, lengths)
+        key, position, size, node = columns
+        fits = 5 * np.minimum(size, size[first]) >= 4 * np.maximum(size, size[first])
+        company = np.repeat(lengths > 1, lengths)
+        company[starts[-1]:] = True  # the next batch may go on with this list
         company[:old] = False
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c[company]) for c in (key, size, node, position, node[partner])], names=[*names, "partner"])
-        last = run == run[-1]
-        last[1:] &= begins[1:] | (size[1:] != size[:-1])
-        carried = [c[last] for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c[company]) for c in (*columns, np.where(fits, node[first], node))],
+                                         names=[*names, "hub"])
+        carried = [c[starts[-1]:starts[-1] + 1] for c in columns]
 
 
-def _propose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows (key, n, node, position, component) sorted by list and size: all pairs of different components.
+def _propose_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows sorted by list and size: the pairs of different components that may be linked.
 
-    Left out are pairs whose sizes differ too much, and those for which the
-    shingles after this one cannot reach the overlap; a linked pair is
-    always found at the first shingle that both sets list.
+    Left out are pairs whose sizes differ too much, those for which the
+    shingles from this one on cannot reach the overlap, and those too far
+    apart by their distances to the same hub. A linked pair is always found
+    at the first shingle that both sets list.
     """
-    names = ["key", "n", "node", "position", "component"]
-    carried = [np.empty(0, np.int64)] * 5
+    names = ["key", "n", "node", "position", "component", "hub", "distance"]
+    carried = [np.empty(0, np.int64)] * 6 + [np.empty(0)]
     for batch in batches:
         if not batch.num_rows:
             continue
         columns = [np.concatenate([c, batch.column(n).to_numpy()]) for c, n in zip(carried, names, strict=True)]
         old = len(carried[0])
-        key, size, node, position, component = columns
+        key, size, node, position, component, hub, distance = columns
         starts = np.flatnonzero(_runs(columns))
         mixed = np.minimum.reduceat(component, starts) != np.maximum.reduceat(component, starts)
         at, found, step = np.flatnonzero(np.repeat(mixed, np.diff([*starts, len(key)]))), [], 1
         while True:
             at = at[at + step < len(key)]
             other = at + step
-            fits = (key[at] == key[other]) & (5 * size[at] >= 4 * size[other])
-            at = at[fits]
+            at = at[(key[at] == key[other]) & (5 * size[at] >= 4 * size[other])]
             if not len(at):
                 break
             other = at + step
             reach = np.minimum(size[at] - position[at], size[other] - position[other])
-            good = ((component[at] != component[other]) & (other >= old)
+            apart = np.where(hub[at] == hub[other], np.abs(distance[at] - distance[other]), 0)
+            good = ((component[at] != component[other]) & (other >= old) & (apart <= FARTHEST)
                     & (reach >= needed_overlap(size[at], size[other])))
             found.append(np.stack([node[other[good]], node[at[good]]]))
             step += 1
@@ -208,42 +211,42 @@ def _propose_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = [c[keep] for c in columns]
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For texts sorted so that each partner precedes its members: the pairs that are linked."""
-    group, partner = None, []
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For texts sorted so that each hub precedes its members: every pair's distance and whether it is linked."""
+    group, hubs = None, []
     for batch in batches:
-        links = []
+        pairs = []
         rows = zip(*(batch.column(c).to_pylist() for c in ("b", "part", "a")), batch.column("text"), strict=True)
         for b, part, a, text in rows:
             found = shingle_set(text.as_py())
             if group != (b, part):
-                group, partner = (b, part), []
+                group, hubs = (b, part), []
             if a is None:
-                partner.append(found)
+                hubs.append(found)
                 continue
-            for other in partner:
-                common = len(np.intersect1d(found, other, assume_unique=True))
-                if 100 * common >= 80 * (len(found) + len(other) - common):
-                    links.append((a, b))
-                    break
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+            for hub in hubs:
+                common = len(np.intersect1d(found, hub, assume_unique=True))
+                union = len(found) + len(hub) - common
+                pairs.append((a, b, 1 - common / union, 100 * common >= 80 * union))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p[i] for p in pairs], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.bool_()))],
+            names=["a", "b", "distance", "linked"])
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose whole texts are linked.
+def _measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (a, b) with the distance of their whole texts and whether they are linked.
 
     The members of ``b`` are dealt out in parts, each with its own copy of
-    the partner's text, so a partner of very many members burdens no task.
+    the hub's text, so a hub of very many members burdens no task.
     """
     pairs = saved(pairs.distinct(), "pairs")
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / MEMBERS_TOGETHER).alias("parts"))
     dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
     wanted = dealt.select(F.col("a").alias("doc_id"), "a", "b", "part").union(
         dealt.select(F.col("b").alias("doc_id"), F.lit(None).cast("long"), "b", "part").distinct())
-    if pairs.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
     texts = docs.join(wanted, "doc_id").select("a", "b", "part", "text")
-    return texts.repartition("b", "part").sortWithinPartitions("b", "part", "a").mapInArrow(_verify, "a long, b long")
+    return saved(texts.repartition("b", "part").sortWithinPartitions("b", "part", "a")
+                 .mapInArrow(_measure, "a long, b long, distance double, linked boolean"), "distances")
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -266,18 +269,19 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # Sets within reach of the boundary also enter lists, to meet larger partners there.
     rarest = F.slice("rarest", F.lit(1), F.floor(F.col("n") / 5).cast("int") + 1)
     entries = sets.where(F.col("n") > 4 * boundary // 5).select("n", "node", F.posexplode(rarest).alias("position", "key"))
-    lists = saved(entries.select("key", "n", "node", F.col("position").cast("long").alias("position"))
-                  .repartition("key").sortWithinPartitions("key", "n", "node")
-                  .mapInArrow(_propose_one, "key long, n long, node long, position long, partner long"), "lists")
-    proposed = lists.where("node <> partner").select(F.col("node").alias("a"), F.col("partner").alias("b"))
-    links = _linked(proposed, docs).union(_subset_links(sets, boundary))
-    groups = connected_components(links)
-
-    grouped = lists.join(groups, "node", "left").select(
-        "key", "n", "node", "position", F.coalesce("component", "node").alias("component"))
-    crossing = (grouped.repartition("key").sortWithinPartitions("key", "n", "node")
-                .mapInArrow(_propose_all, "a long, b long"))
-    more = _linked(crossing, docs)
+    lists = saved(entries.select("key", F.col("position").cast("long").alias("position"), "n", "node")
+                  .repartition("key").sortWithinPartitions("key", "position", "n", "node")
+                  .mapInArrow(_propose_hub, "key long, position long, n long, node long, hub long"), "lists")
+    proposed = _measured(lists.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), docs)
+    groups = connected_components(proposed.where("linked").select("a", "b").union(_subset_links(sets, boundary)))
+
+    near = proposed.groupBy("a", "b").agg(F.min("distance").alias("distance")).toDF("node", "hub", "distance")
+    placed = (lists.join(near, ["node", "hub"], "left").join(groups, "node", "left").select(
+        "key", "n", "node", "position", F.coalesce("component", "node").alias("component"), "hub",
+        F.coalesce("distance", F.lit(0.0)).alias("distance")))
+    rest = (placed.repartition("key").sortWithinPartitions("key", "n", "node")
+            .mapInArrow(_propose_rest, "a long, b long"))
+    more = _measured(rest, docs).where("linked").select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(more))
 
     members = usable.groupBy("set_key").agg(F.min("doc_id").alias("node")).join(groups, "node", "left").select(
