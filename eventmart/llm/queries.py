@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import chat, dedup, language, mixing, packing, quality, secrets, similarity, vectors
+from eventmart.llm import (chat, dedup, extraction, language, mixing, packing, quality, secrets, similarity,
+                           vectors)
 from eventmart.llm.common import id_remainder
 from eventmart.sources.tables import read_table
 
@@ -61,6 +62,12 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return vectors.nearest(usable, usable.where(F.col("vec_id") % 50 == 0), 5)
 
 
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    return extraction.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def tokenizer_file() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names, which every machine has."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
