@@ -63,12 +63,14 @@ def _load(args: argparse.Namespace) -> int:
     spark = _session("eventmart-load")
     stages = {n: ingest.stage_paths(args.stage_root, TOPICS[n])[0] for n in args.topics}
     cores = {n: CoreTable(f"{args.core_root.rstrip('/')}/{n}", TOPICS[n]) for n in args.topics}
-    if args.mode == load.REPLACE:
+    if args.completed:
+        results = [r for n in args.topics for r in load.load_completed_days(spark, stages[n], cores[n])]
+    elif args.mode == load.REPLACE:
         results = [load.load_day(spark, stages[n], cores[n], day, load.REPLACE) for n in args.topics]
     else:
         results = load.load_day_all_topics(spark, stages, cores, day)
     for r in results:
-        print(f"{r.topic}\t{r.day}\t{r.outcome}\t{r.rows_written}\t{r.mark_after}")
+        print(f"{r.topic}\t{r.day}\t{r.outcome}\t{r.rows_written}\t{r.mark_after}" + (f"\t{r.reason}" if r.reason else ""))
     if args.namespace:
         create_core_tables(spark, args.namespace, cores)
     return 1 if any(r.outcome == load.FAILED for r in results) else 0
@@ -104,6 +106,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--stage-root", required=True)
     p.add_argument("--core-root", required=True, help="folder holding one core table folder per topic")
     p.add_argument("--day", help="dd.mm.yyyy; yesterday (UTC) when omitted")
+    p.add_argument("--completed", action="store_true",
+                   help="load every staged day whose late records have arrived, instead of one day")
     p.add_argument("--mode", choices=[load.APPEND, load.REPLACE], default=load.APPEND)
     p.add_argument("--topics", nargs="+", default=list(TOPICS), choices=list(TOPICS))
     p.add_argument("--namespace", help="also register the core tables in this catalog namespace")

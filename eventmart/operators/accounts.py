@@ -11,7 +11,7 @@ PROFILE_FIELDS = ["firstName", "lastName", "gender", "level", "registration", "c
 
 
 PROFILE_SCHEMA = ("userId bigint, firstName string, lastName string, gender string, level string, "
-                  "registration bigint, city string, state string, zip string, last_seen timestamp")
+                  "registration bigint, city string, state string, zip string, last_seen timestamp, itemInSession int")
 
 
 def latest_profiles(page_views: DataFrame) -> DataFrame:
@@ -24,21 +24,22 @@ def latest_profiles(page_views: DataFrame) -> DataFrame:
     latest = rows.groupBy("userId").agg(
         F.max(F.struct(F.col("ts"), F.col("itemInSession"), *[F.col(c) for c in PROFILE_FIELDS])).alias("r"))
     return latest.select("userId", *[F.col("r")[c].alias(c) for c in PROFILE_FIELDS],
-                         F.col("r")["ts"].alias("last_seen"))
+                         F.col("r")["ts"].alias("last_seen"), F.col("r")["itemInSession"].alias("itemInSession"))
 
 
 def merge_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into the account table ``current``, both keyed by ``userId``.
 
     New accounts are inserted, an account seen later is replaced by its newer
-    row, and accounts absent from ``updates`` are kept as they are.
+    row (``last_seen``, then ``itemInSession``), and accounts absent from
+    ``updates`` are kept as they are.
     """
-    cols = ["userId", *PROFILE_FIELDS, "last_seen"]
+    cols = ["userId", *PROFILE_FIELDS, "last_seen", "itemInSession"]
     both = current.select(*cols).unionByName(updates.select(*cols))
     picked = both.groupBy("userId").agg(
-        F.max(F.struct("last_seen", *PROFILE_FIELDS)).alias("r"))
+        F.max(F.struct("last_seen", "itemInSession", *PROFILE_FIELDS)).alias("r"))
     return picked.select("userId", *[F.col("r")[c].alias(c) for c in PROFILE_FIELDS],
-                         F.col("r")["last_seen"].alias("last_seen"))
+                         F.col("r")["last_seen"].alias("last_seen"), F.col("r")["itemInSession"].alias("itemInSession"))
 
 
 def level_history(page_views: DataFrame) -> DataFrame:

@@ -93,8 +93,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING, to
         ranks = new.drop("old")
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] < tol:
-            break
-    return ranks.select("artist", "rank")
+            return ranks.select("artist", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
 
 
 def co_session_pairs(listens: DataFrame, min_sessions: int = 5) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,39 +99,33 @@ def recall_at_k(recommended: DataFrame, held_out: DataFrame) -> float:
 
 # ---- taste clusters --------------------------------------------------------
 
-def taste_features(core: DataFrame, top_artists: int = 200) -> tuple[DataFrame, list[str]]:
-    """Per account, the share of its plays going to each of the ``top_artists`` most played artists.
+def taste_features(core: DataFrame, columns: int = 256) -> DataFrame:
+    """Per account, the shares of its plays by artist, summed into ``columns`` hashed, signed columns.
 
-    A bounded feature set keeps vectors small however many artists exist;
-    plays of all other artists go to one "other" share. The top artists are
-    a table of at most ``top_artists`` rows, joined by broadcast.
+    Every artist counts, and vectors stay small however many there are. The
+    sign, from a second hash, keeps artists that meet in a column from
+    looking alike on average.
     """
     rows = core.where(F.col("username").isNotNull() & F.col("artist").isNotNull())
-    top = (rows.groupBy("artist").agg(F.count("*").alias("plays"))
-           .orderBy(F.desc("plays"), F.asc("artist")).limit(top_artists))
-    slots = top.select("artist", (F.row_number().over(Window.orderBy(F.desc("plays"), F.asc("artist"))) - 1)
-                       .alias("slot"))
-    other = top_artists
-    counts = (rows.join(F.broadcast(slots), "artist", "left")
-              .groupBy("username", F.coalesce("slot", F.lit(other)).alias("slot"))
-              .agg(F.count("*").alias("n")))
-    totals = counts.groupBy("username").agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, "username").withColumn("share", F.col("n") / F.col("total"))
-    cols = [f"s{i}" for i in range(top_artists + 1)]
-    wide = shares.groupBy("username").pivot("slot", list(range(top_artists + 1))).agg(F.first("share"))
-    wide = wide.toDF("username", *cols).fillna(0.0, cols)
-    return wide, cols
-
-
-def taste_clusters(core: DataFrame, k: int = 8, top_artists: int = 200, seed: int = 11,
-                   max_iter: int = 50) -> DataFrame:
-    """Accounts grouped by artist play shares with k-means, iterated until assignments settle.
+    column = F.pmod(F.xxhash64("artist"), F.lit(columns)).cast("int")
+    sign = F.when(F.hash("artist") % 2 == 0, 1.0).otherwise(-1.0)
+    sums = rows.groupBy("username", column.alias("column")).agg(F.sum(sign).alias("plays"), F.count("*").alias("n"))
+    shares = sums.groupBy("username").agg(
+        F.map_from_entries(F.collect_list(F.struct("column", "plays"))).alias("plays"), F.sum("n").alias("total"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(columns - 1)),
+                        lambda i: F.coalesce(F.try_element_at("plays", i), F.lit(0.0)) / F.col("total"))
+    return shares.select("username", array_to_vector(dense).alias("features"))
+
+
+def taste_clusters(core: DataFrame, k: int = 8, seed: int = 11) -> DataFrame:
+    """Accounts grouped by artist play shares with k-means, iterated until the centres settle.
 
     Returns each account's cluster and its distance to the cluster centre.
     """
-    wide, cols = taste_features(core, top_artists)
-    vec = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, featuresCol="features").fit(vec)
+    vec = taste_features(core)
+    rounds = 50
+    while (model := KMeans(k=k, seed=seed, maxIter=rounds, tol=1e-6).fit(vec)).summary.numIter >= rounds:
+        rounds *= 2
     out = model.transform(vec)
     centres = out.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "prediction int, centre array<double>")
@@ -143,18 +137,19 @@ def taste_clusters(core: DataFrame, k: int = 8, top_artists: int = 200, seed: in
 
 # ---- churn ------------------------------------------------------------------
 
-def churn_features(page_views: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per account: label (reached the cancellation page) and activity before cancelling.
+def churn_features(page_views: DataFrame, cut: dt.datetime, horizon_days: int) -> tuple[DataFrame, list[str]]:
+    """Per account still there at ``cut``: activity before it, and whether it cancels in the ``horizon_days`` after.
 
-    Only events before an account's first cancellation count, so the model
-    learns from behaviour that precedes the outcome, not from the outcome.
+    All accounts are observed up to the same moment, so the amount of
+    activity says nothing about the outcome by itself. Every page name in
+    the activity is a feature of its own.
     """
     rows = page_views.where(F.col("ts").isNotNull() & F.col("userId").isNotNull())
     cancel = rows.where(F.col("page") == CANCEL_PAGE).groupBy("userId").agg(F.min("ts").alias("cancel_ts"))
-    before = (rows.join(cancel, "userId", "left")
-              .where(F.col("cancel_ts").isNull() | (F.col("ts") < F.col("cancel_ts"))))
-    pages = ["NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Add Friend", "Roll Advert",
-             "Downgrade", "Upgrade", "Error", "Help", "Settings", "Home", "Logout", "Cancel"]
+    before = (rows.where(F.col("ts") < F.lit(cut)).join(cancel, "userId", "left")
+              .where(F.col("cancel_ts").isNull() | (F.col("cancel_ts") >= F.lit(cut))))
+    # The apps have a few dozen pages.
+    pages = sorted(r["page"] for r in before.where(F.col("page").isNotNull()).select("page").distinct().collect())
     aggs = [F.count("*").alias("events"),
             F.count_distinct("sessionId").alias("sessions"),
             F.count_distinct(F.to_date("ts")).alias("active_days"),
@@ -162,25 +157,24 @@ def churn_features(page_views: DataFrame) -> tuple[DataFrame, list[str]]:
             ((F.unix_millis(F.max("ts")) - F.unix_millis(F.min("ts"))) / 86400000.0).alias("span_days")]
     names = ["events", "sessions", "active_days", "paid_share", "span_days"]
     for i, p in enumerate(pages):
-        aggs.append(F.count_if(F.col("page") == p).alias(f"page_{i}"))
-        names.append(f"page_{i}")
-    feats = before.groupBy("userId").agg(*aggs)
-    for i in range(len(pages)):
-        feats = feats.withColumn(f"rate_{i}", F.col(f"page_{i}") / F.col("events"))
+        aggs.append((F.count_if(F.col("page") == p) / F.count("*")).alias(f"rate_{i}"))
         names.append(f"rate_{i}")
-    labelled = (feats.join(cancel.select("userId", F.lit(1.0).alias("label")), "userId", "left")
-                .fillna(0.0, ["label", "paid_share"]))
-    return labelled, names
+    until = F.lit(cut + dt.timedelta(days=horizon_days))
+    labels = cancel.where(F.col("cancel_ts") < until).select("userId", F.lit(1.0).alias("label"))
+    return (before.groupBy("userId").agg(*aggs).join(labels, "userId", "left").fillna(0.0, ["label", "paid_share"]),
+            names)
 
 
-def churn_predictions(page_views: DataFrame, test_share: float = 0.3, seed: int = 5) -> DataFrame:
-    """Churn probability per account from a logistic regression on pre-cancellation activity.
+def churn_predictions(page_views: DataFrame, horizon_days: int = 14, test_share: float = 0.3,
+                      seed: int = 5) -> DataFrame:
+    """Probability that an account cancels in the last ``horizon_days``, from its activity before them.
 
     Accounts are split into training and held-out sets by a hash of the id, so
     the split is stable across runs; ``held_out`` marks accounts the model
     did not train on.
     """
-    feats, names = churn_features(page_views)
+    last = page_views.where(F.col("ts") <= F.current_timestamp()).agg(F.max("ts")).first()[0] or dt.datetime(1970, 1, 1)
+    feats, names = churn_features(page_views, last - dt.timedelta(days=horizon_days), horizon_days + 1)
     feats = feats.withColumn("held_out", (F.abs(F.xxhash64("userId", F.lit(seed))) % 1000) < int(test_share * 1000))
     vec = VectorAssembler(inputCols=names, outputCol="raw", handleInvalid="keep").transform(feats.fillna(0.0, names))
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(

@@ -85,11 +85,11 @@ def user_profile_latest(spark: SparkSession, tables: str) -> DataFrame:
     span = pv.agg(F.min("kafka_ts").alias("lo"), F.max("kafka_ts").alias("hi")).first()
     table = workspace(spark, "accounts")
     if span["lo"] is None:
-        return spark.createDataFrame([], accounts.PROFILE_SCHEMA)
+        return spark.createDataFrame([], accounts.PROFILE_SCHEMA).drop("itemInSession")
     cut = span["lo"] + (span["hi"] - span["lo"]) / 2
     upsert_profiles(spark, table, 0, accounts.latest_profiles(pv.where(F.col("kafka_ts") <= F.lit(cut))))
     path = upsert_profiles(spark, table, 1, accounts.latest_profiles(pv.where(F.col("kafka_ts") > F.lit(cut))))
-    return spark.read.schema(accounts.PROFILE_SCHEMA).parquet(path)
+    return spark.read.schema(accounts.PROFILE_SCHEMA).parquet(path).drop("itemInSession")
 
 
 def user_level_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,8 +27,9 @@ def all_topics(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_unreadable_records(spark: SparkSession, tables: str) -> DataFrame:
     """Records that cannot reach the core, written to a quarantine folder and read back."""
     folder = workspace(spark, "quarantine") + "/records"
-    quality.quarantine(all_topics(spark, tables)).write.partitionBy("topic").parquet(folder)
-    return spark.read.parquet(folder).select("topic", "kafka_offset", "reason", "raw_value")
+    unreadable = quality.quarantine(all_topics(spark, tables))
+    unreadable.write.partitionBy("topic").parquet(folder)
+    return spark.read.schema(unreadable.schema).parquet(folder).select("topic", "kafka_offset", "reason", "raw_value")
 
 
 def duplicate_deliveries(spark: SparkSession, tables: str) -> DataFrame:

@@ -63,16 +63,16 @@ def supervise(spark: SparkSession, queries: Iterable[StreamingQuery], bounded: b
 
     A bounded run lets every stream drain, but a failure in any stream stops
     the others at once and is raised. An unbounded run stops the rest as
-    soon as one stream ends for any reason.
+    soon as one stream ends for any reason. Other streams of the session
+    are neither waited for nor touched.
     """
     queries = list(queries)
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            failed = any(not q.isActive and q.exception() is not None for q in queries)
-            if failed or not bounded:
+        while running := [q for q in queries if q.isActive]:
+            ended = [q for q in queries if not q.isActive]
+            if any(q.exception() is not None for q in ended) or (ended and not bounded):
                 break
+            running[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:

@@ -1,6 +1,7 @@
 """Daily loads, published views and streams on small hand-built records."""
 
 import datetime as dt
+import time
 import json
 
 import pytest
@@ -166,7 +167,7 @@ def test_incremental_profiles_equal_one_pass(spark, tables):
     from eventmart.topics import PAGE_VIEWS
 
     inc = activity.user_profile_latest(spark, tables)
-    fresh = accounts.latest_profiles(parsed(spark, tables, PAGE_VIEWS, keep=()))
+    fresh = accounts.latest_profiles(parsed(spark, tables, PAGE_VIEWS, keep=())).drop("itemInSession")
     assert inc.count() == fresh.count()
     assert inc.exceptAll(fresh).count() == 0 and fresh.exceptAll(inc).count() == 0
 
@@ -245,3 +246,45 @@ def test_one_failing_topic_does_not_stop_the_others(spark, tmp_path):
     results = {r.topic: r.outcome for r in load.load_day_all_topics(
         spark, {AUTHS.name: str(tmp_path / "no_stage"), LISTENS.name: stage}, cores, D1)}
     assert results == {AUTHS.name: load.FAILED, LISTENS.name: load.LOADED}
+
+
+def test_ingest_is_independent_of_other_streams(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [listen(dt.datetime(2024, 3, 1, 10), 0)], 0)
+
+    def explode(batch, batch_id):
+        raise RuntimeError("made-up failure for the test")
+
+    other = (read_landing_stream(spark, landing, 1).writeStream.foreachBatch(explode)
+             .option("checkpointLocation", str(tmp_path / "other")).start())
+    while other.isActive:
+        time.sleep(0.05)
+    data = str(tmp_path / "data")
+    healthy = ingest.stage_writer(read_landing_stream(spark, landing), LISTENS, data, str(tmp_path / "cp"), None).start()
+    ingest.supervise(spark, [healthy], bounded=True)
+    assert spark.read.parquet(data).count() == 1
+
+
+def test_a_clock_in_the_future_completes_no_day(spark, tmp_path):
+    stage = str(tmp_path / "stage")
+    core = CoreTable(str(tmp_path / "core"), LISTENS)
+    days = [dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 2, 10), dt.datetime(2999, 1, 1)]
+    stage_records(spark, wire(spark, [listen(d, 0) for d in days]), LISTENS, stage)
+    assert load.complete_days(spark, stage, core, None) == []
+
+
+def test_a_mart_day_without_rows_is_emptied(spark, tmp_path):
+    from eventmart.plans import materialize
+    from eventmart.sources.core import clear_partition
+
+    stage, marts = str(tmp_path / "stage"), str(tmp_path / "marts")
+    core = CoreTable(str(tmp_path / "core"), LISTENS)
+    stage_records(spark, wire(spark, [listen(dt.datetime(2024, 3, d, 10), 0) for d in (1, 2)]), LISTENS, stage)
+    load.load_day(spark, stage, core, D1)
+    load.load_day(spark, stage, core, D2)
+    materialize.refresh_marts(spark, core, marts)
+    before = {r["t_date"] for r in materialize.mart_summary(spark, marts).collect()}
+    clear_partition(spark, core.path, LISTENS.core_schema, D2)
+    materialize.refresh_marts(spark, core, marts, [D2])
+    after = {r["t_date"] for r in materialize.mart_summary(spark, marts).collect()}
+    assert before == {D1, D2} and after == {D1}

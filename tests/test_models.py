@@ -44,7 +44,7 @@ def test_recommendations_beat_popularity_on_planted_tastes(spark):
 
 def test_taste_clusters_recover_planted_groups(spark):
     core = taste_core(spark, seed=5)
-    clusters = learning.taste_clusters(core, k=3, top_artists=40)
+    clusters = learning.taste_clusters(core, k=3)
     purity = (clusters.withColumn("group", F.substring("username", 5, 1))
               .groupBy("cluster").agg(F.count_distinct("group").alias("groups")))
     assert clusters.select("cluster").distinct().count() == 3
@@ -59,7 +59,7 @@ def test_churn_model_separates_planted_behaviour(spark):
         churner = u % 4 == 0
         t = dt.datetime(2026, 2, 1)
         for i in range(60):
-            t += dt.timedelta(minutes=rnd.randint(1, 300))
+            t += dt.timedelta(minutes=rnd.randint(300, 1000))
             if churner:
                 page = rnd.choice(["Thumbs Down", "Error", "NextSong", "Downgrade", "Roll Advert"])
             else:
@@ -85,3 +85,27 @@ def test_every_account_gets_k_unheard_artists_in_both_tiers(spark):
     per_user = {r["username"]: r["n"] for r in recs.groupBy("username").count().withColumnRenamed("count", "n").collect()}
     assert per_user == {f"u{u}": 3 for u in range(1, 12)}  # u0 heard all 25 artists; u1 needs 23 candidates
     assert recs.join(plays, ["username", "artist"], "left_semi").count() == 0
+
+
+def test_taste_clusters_see_rarely_played_artists(spark):
+    # Made-up plays: everyone plays the same 220 popular artists; two groups differ only in 30 rarer ones each.
+    rows = []
+    for u in range(40):
+        rows += [(f"user{u}", f"popular{a}") for a in range(220)]
+        rows += [(f"user{u}", f"rare{u % 2}_{a}") for a in range(30) for _ in range(3)]
+    core = spark.createDataFrame(rows, "username string, artist string")
+    got = {r["username"]: r["cluster"] for r in learning.taste_clusters(core, k=2).collect()}
+    groups = [{c for name, c in got.items() if int(name[4:]) % 2 == g} for g in (0, 1)]
+    assert len(groups[0]) == len(groups[1]) == 1 and groups[0] != groups[1]
+
+
+def test_churn_features_end_at_the_cut(spark):
+    # Made-up page views: one account before the cut, one that cancels after it, one that cancelled before.
+    t = [dt.datetime(2026, 2, d) for d in (1, 2, 20)]
+    rows = [(t[0], 1, 1, "Home", "free"), (t[2], 1, 1, "Help", "free"), (t[0], 2, 2, "Home", "free"),
+            (t[2], 2, 2, "Cancellation Confirmation", "free"), (t[0], 3, 3, "Home", "free"),
+            (t[1], 3, 3, "Cancellation Confirmation", "free")]
+    pv = spark.createDataFrame(rows, "ts timestamp, userId long, sessionId int, page string, level string")
+    feats, names = learning.churn_features(pv, dt.datetime(2026, 2, 10), 14)
+    assert {(r["userId"], r["label"], r["events"]) for r in feats.collect()} == {(1, 0.0, 1), (2, 1.0, 1)}
+    assert sum(n.startswith("rate_") for n in names) == 1

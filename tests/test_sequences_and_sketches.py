@@ -89,14 +89,15 @@ def test_merge_level_history_closes_open_interval(spark):
 
 
 def test_profile_upsert_keeps_unseen_and_takes_newer(spark):
-    cols = ("userId long, firstName string, lastName string, gender string, level string, registration long, "
-            "city string, state string, zip string, last_seen timestamp")
-    cur = spark.createDataFrame([(1, "a", "b", "F", "free", 1, "c", "CA", "1", BASE),
-                                 (2, "x", "y", "M", "paid", 2, "c", "NY", "2", BASE)], cols)
-    upd = spark.createDataFrame([(1, "a", "b", "F", "paid", 1, "c", "CA", "1", BASE + dt.timedelta(hours=1)),
-                                 (3, "n", "m", None, "free", 3, "c", "TX", "3", BASE)], cols)
+    def profile(user, level, hours, item):
+        return (user, "a", "b", "F", level, 1, "c", "CA", "1", BASE + dt.timedelta(hours=hours), item)
+
+    cur = spark.createDataFrame([profile(1, "free", 0, 0), profile(2, "paid", 0, 0), profile(4, "paid", 0, 1)],
+                                accounts.PROFILE_SCHEMA)
+    upd = spark.createDataFrame([profile(1, "paid", 1, 0), profile(3, "free", 0, 0), profile(4, "free", 0, 2)],
+                                accounts.PROFILE_SCHEMA)
     got = {r["userId"]: r["level"] for r in accounts.merge_profiles(cur, upd).collect()}
-    assert got == {1: "paid", 2: "paid", 3: "free"}
+    assert got == {1: "paid", 2: "paid", 3: "free", 4: "free"}  # at the same time the later item counts
 
 
 def test_heavy_hitters_bounds(spark):
