@@ -97,13 +97,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(texts: list[str], labels: list[int], prior: float | None = None) -> QualityModel:
-    """Two thirds of the texts build the dictionaries, the rest fit the curve.
+    """Two thirds of the texts of each label build the dictionaries, the rest fit the curve.
 
     ``prior`` is the share of good texts among all labelled ones, where it
     differs from the share in ``labels``. Without texts of both labels every
     score is the prior.
     """
-    rows = [(t, int(y)) for t, y in zip(texts, labels, strict=True) if t]
+    rows = sorted(((t, int(y)) for t, y in zip(texts, labels, strict=True) if t), key=lambda r: r[1])
     share = float(np.mean([y for _, y in rows])) if rows else 0.5
     prior = share if prior is None else prior
     fit, held = [r for i, r in enumerate(rows) if i % 3], rows[::3]
