@@ -42,6 +42,9 @@ FREQUENCY_BITS = 18
 SMALL_LIMIT = 16
 #: Members that are verified against one copy of the text they share as partner.
 MEMBERS_TOGETHER = 64
+#: Bits of the filter that keeps texts without candidates out of the shuffle: 4 MB for tables of any size.
+#: A fuller filter lets more texts pass than needed, never fewer.
+FILTER_BITS = 1 << 25
 #: Linked sets are at most this far apart; the last digits leave room for rounding.
 FARTHEST = 0.2 + 1e-9
 
@@ -233,6 +236,17 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["a", "b", "distance", "linked"])
 
 
+def _maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and some others that share a bit with one."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place = F.bitmap_bit_position(bit)
+    bits = (ids.select(F.bitmap_bucket_number(bit).alias("bucket"), place.alias("place")).repartition("bucket")
+            .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    there = F.getbit(byte, (place % 8).cast("int")) == 1
+    return docs.join(F.broadcast(bits), (F.bitmap_bucket_number(bit) == F.col("bucket")) & there, "left_semi")
+
+
 def _measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (a, b) with the distance of their whole texts and whether they are linked.
 
@@ -244,7 +258,7 @@ def _measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     dealt = pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part"))
     wanted = dealt.select(F.col("a").alias("doc_id"), "a", "b", "part").union(
         dealt.select(F.col("b").alias("doc_id"), F.lit(None).cast("long"), "b", "part").distinct())
-    texts = docs.join(wanted, "doc_id").select("a", "b", "part", "text")
+    texts = _maybe_among(docs, wanted.select("doc_id")).join(wanted, "doc_id").select("a", "b", "part", "text")
     return saved(texts.repartition("b", "part").sortWithinPartitions("b", "part", "a")
                  .mapInArrow(_measure, "a long, b long, distance double, linked boolean"), "distances")
 
@@ -261,8 +275,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = saved(_sets(docs), "sets")
     usable = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL")
-    sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
-                                         F.first("rarest").alias("rarest"))
+    # Equal sets have equal sizes; as part of the key, the size lets filters on it act before the shuffle.
+    sets = usable.groupBy("set_key", F.col("n_shingles").alias("n")).agg(
+        F.min("doc_id").alias("node"), F.first("rarest").alias("rarest"))
     sizes = {r["n_shingles"]: r["count"] for r in
              usable.where(F.col("n_shingles") <= SMALL_LIMIT).groupBy("n_shingles").count().collect()}
     boundary = subset_boundary(sizes)
