@@ -14,8 +14,8 @@ Only the groups are wanted, so a list first proposes one hub for its sets,
 the one with the fewest rare shingles of its own, and the links that hold
 form groups. A second pass over the lists proposes the pairs of different
 groups that can still be linked: sizes, positions in the list and, as
-Jaccard distance is a metric, the distances to the shared hub rule out the
-others. So copies by the thousand never become all pairs, and no link
+Jaccard distance is a metric, the distances to the shared hub rule out most
+others, and bitmaps of the sets most of the rest. So copies by the thousand never become all pairs, and no link
 between different groups is missed.
 """
 
@@ -214,6 +214,46 @@ def _propose_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         carried = [c[keep] for c in columns]
 
 
+def set_bits(found: np.ndarray) -> np.ndarray:
+    """A packed bitmap of a set: two to four bits for each shingle, in a power of two."""
+    width = max(64, 1 << (2 * len(found) - 1).bit_length()) if len(found) else 64
+    bits = np.zeros(width, bool)
+    bits[(found & np.uint64(width - 1)).astype(np.intp)] = True
+    return np.packbits(bits)
+
+
+def may_link(size_a: int, a: np.ndarray, size_b: int, b: np.ndarray) -> bool:
+    """Whether sets of these sizes and bitmaps can be linked: each bit that one alone has is a shingle not shared."""
+    while len(a) != len(b):  # a wider bitmap folds to the narrower one
+        if len(a) > len(b):
+            a = a[:len(a) // 2] | a[len(a) // 2:]
+        else:
+            b = b[:len(b) // 2] | b[len(b) // 2:]
+    shared = min(size_a - int(np.bitwise_count(a & ~b).sum()), size_b - int(np.bitwise_count(b & ~a).sum()))
+    return shared >= needed_overlap(size_a, size_b)
+
+
+def _describe_bits(batch: pa.RecordBatch) -> pa.RecordBatch:
+    found = [shingle_set(text.as_py()) for text in batch.column("text")]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(f) for f in found], pa.int64()), pa.array(
+        [set_bits(f).tobytes() for f in found], pa.binary())], names=["doc_id", "size", "bits"])
+
+
+def _test_bits(batch: pa.RecordBatch) -> pa.RecordBatch:
+    rows = zip(*(batch.column(c).to_pylist() for c in ("size_a", "bits_a", "size_b", "bits_b")), strict=True)
+    good = [may_link(n, np.frombuffer(a, np.uint8), m, np.frombuffer(b, np.uint8)) for n, a, m, b in rows]
+    return batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+
+def _possible(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (a, b) that their sets' bitmaps do not rule out; bitmaps move instead of texts."""
+    pairs = saved(pairs.distinct(), "candidates")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    bits = saved(map_batches(_maybe_among(docs, ids), _describe_bits, "doc_id long, size long, bits binary"), "bits")
+    both = pairs.join(bits.toDF("a", "size_a", "bits_a"), "a").join(bits.toDF("b", "size_b", "bits_b"), "b")
+    return map_batches(both, _test_bits, "a long, b long")
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For texts sorted so that each hub precedes its members: every pair's distance and whether it is linked."""
     group, hubs = None, []
@@ -296,7 +336,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.coalesce("distance", F.lit(0.0)).alias("distance")))
     rest = (placed.repartition("key").sortWithinPartitions("key", "n", "node")
             .mapInArrow(_propose_rest, "a long, b long"))
-    more = _measured(rest, docs).where("linked").select("a", "b")
+    more = _measured(_possible(rest, docs), docs).where("linked").select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(more))
 
     members = usable.groupBy("set_key").agg(F.min("doc_id").alias("node")).join(groups, "node", "left").select(
