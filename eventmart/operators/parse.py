@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from eventmart.functions import epoch_millis_to_timestamp
 from eventmart.topics import Topic
 
-# JSON reading options: the text "NaN" or "Infinity" is not a number here.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+# JSON reading options: the text "NaN" or "Infinity" is not a number here, and only double quotes make text.
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: str = "value") -> Column:
@@ -64,7 +64,10 @@ def is_readable(value: str = "value") -> Column:
     """True when the payload is a JSON object.
 
     ``json_object_keys`` gives NULL for NULL or empty text, text that is not
-    JSON, and JSON that is not an object, and builds no values, so it is a
-    cheap test that no payload can make fail.
+    JSON, and JSON that is not an object, and builds no values. It accepts
+    single quotes, so the parser, with the options of ``parse_records``, has
+    to find nothing corrupt either.
     """
-    return F.json_object_keys(payload_text(value)).isNotNull()
+    text = payload_text(value)
+    corrupt = F.from_json(text, "_corrupt string", _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_corrupt"})["_corrupt"]
+    return F.json_object_keys(text).isNotNull() & corrupt.isNull()

@@ -180,3 +180,13 @@ def test_stage_day_and_retention_filters(spark):
     assert select_day(df, dt.date(2026, 3, 7)).count() == 1
     kept = {(r[0], r[1], r[2]) for r in retention_window(df, dt.date(2026, 3, 7), 30).collect()}
     assert kept == {(2026, 2, 6), (2026, 3, 7)}
+
+
+def test_single_quoted_payloads_are_not_json(spark):
+    # Payloads are made up for the test.
+    payloads = ['{"artist": "A", "userId": 1}', "{'artist': 'A', 'userId': 1}", '{"artist": "it\'s"}', "{}", "[1]", "", None]
+    wire = spark.createDataFrame([(i, None if p is None else p.encode()) for i, p in enumerate(payloads)], "kafka_offset long, value binary")
+    artists = {r["kafka_offset"]: r["artist"] for r in parse_records(wire, LISTENS).collect()}
+    assert artists == {0: "A", 1: None, 2: "it's", 3: None, 4: None, 5: None, 6: None}
+    readable = {r[0]: r[1] for r in wire.select("kafka_offset", is_readable()).collect()}
+    assert readable == {0: True, 1: False, 2: True, 3: True, 4: False, 5: False, 6: False}
