@@ -47,32 +47,36 @@ def play_counts(core: DataFrame, until: dt.date | None = None, after: dt.date |
     return rows.groupBy("username", "artist").agg(F.count("*").alias("plays"))
 
 
-def recommend_artists(plays: DataFrame, k: int = 10, rank: int = 2, reg: float = 0.1, alpha: float = 1.0,
+def recommend_artists(plays: DataFrame, k: int = 10, rank: int = 8, reg: float = 0.1, alpha: float = 1.0,
                       iterations: int = 15, seed: int = 7, light_heard: int = 100) -> DataFrame:
     """Top ``k`` artists per account that it has not played, by implicit-feedback ALS.
 
     Play counts are confidence weights. Every account with training plays
     gets ranks 1..k (fewer only when fewer unplayed artists exist). Scores
-    are exact top lists, in two tiers so no account runs short of
-    candidates: accounts that played at most ``light_heard`` artists get
-    ``k + light_heard`` candidates each; the heavier accounts, usually few,
-    get ``k`` plus the most any of them played, scored for that subset only.
+    are exact top lists. An account needs ``k`` candidates more than the
+    artists it played, so accounts are scored in groups that double in that
+    number, from ``light_heard`` on: no account runs short, and none gets
+    more than about twice the candidates it needs beyond the first group.
     """
     users = dense_ids(plays, "username", "uid")
     items = dense_ids(plays, "artist", "iid")
     data = (plays.join(users, "username").join(items, "artist")
-            .select("uid", "iid", F.log1p(F.col("plays").cast("double")).alias("strength")))
+            .select("uid", "iid", F.log1p(F.col("plays").cast("double")).alias("strength")).checkpoint())
     model = ALS(userCol="uid", itemCol="iid", ratingCol="strength", implicitPrefs=True, rank=rank,
                 regParam=reg, alpha=alpha, maxIter=iterations, seed=seed, coldStartStrategy="drop",
                 nonnegative=True).fit(data)
-    heard = data.groupBy("uid").agg(F.count("*").alias("heard"))
-    heavy = heard.where(F.col("heard") > light_heard)
-    most_heard = heavy.agg(F.max("heard")).first()[0]
-    recs = model.recommendForAllUsers(k + light_heard).join(heavy.select("uid"), "uid", "left_anti")
-    if most_heard is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("uid"), k + int(most_heard)))
-    flat = recs.select("uid", F.posexplode("recommendations").alias("pos", "r")).select(
-        "uid", F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score"), "pos")
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2(F.col("heard") / light_heard))).cast("int")
+    heard = data.groupBy("uid").agg(F.count("*").alias("heard")).withColumn("doublings", doublings)
+    flat = None
+    # One row for each doubling, so a few dozen at the very most.
+    for group in heard.groupBy("doublings").agg(F.max("heard").alias("most")).orderBy("doublings").collect():
+        accounts = heard.where(F.col("doublings") == group["doublings"]).select("uid")
+        recs = model.recommendForUserSubset(accounts, k + group["most"]).select(
+            "uid", F.posexplode("recommendations").alias("pos", "r"))
+        flat = recs if flat is None else flat.unionByName(recs)
+    if flat is None:
+        return plays.sparkSession.createDataFrame([], "username string, rank int, artist string, score double")
+    flat = flat.select("uid", F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score"), "pos")
     flat = flat.join(data.select("uid", "iid"), ["uid", "iid"], "left_anti")
     w = Window.partitionBy("uid").orderBy(F.desc("score"), F.asc("pos"))
     top = flat.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import graph, learning, marts, sketches
 from eventmart.plans.common import listen_core, parsed
-from eventmart.sources.tables import workspace
+from eventmart.session import ensure_utc
+from eventmart.sources.tables import read_table, workspace
 from eventmart.topics import LISTENS, PAGE_VIEWS
 
 # Last day of the training period of the recommender; later days are held out.
@@ -45,9 +46,10 @@ def top_songs_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def artist_recommendations(spark: SparkSession, tables: str) -> DataFrame:
-    """Ten unheard artists per account from collaborative filtering on plays up to the training cut-off."""
+    """Ten unheard artists per panel listener from collaborative filtering on plays up to the training cut-off."""
     _ensure_checkpoint_dir(spark)
-    plays = learning.play_counts(listen_core(spark, tables), until=TRAIN_UNTIL)
+    ensure_utc(spark)
+    plays = learning.play_counts(read_table(spark, tables, "listen_panel"), until=TRAIN_UNTIL)
     return learning.recommend_artists(plays)
 
 
