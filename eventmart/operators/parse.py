@@ -13,6 +13,8 @@ from eventmart.topics import Topic
 
 # JSON reading options: the text "NaN" or "Infinity" is not a number here, and only double quotes make text.
 _JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+# Text fields that senders may also write as a JSON number.
+_NUMBER_OR_TEXT = {"zip"}
 
 
 def payload_text(value: str = "value") -> Column:
@@ -20,6 +22,21 @@ def payload_text(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
+def json_objects(element: T.DataType, value: str = "value") -> Column:
+    """The payload read as ``element``, followed by a marker: an array of two when it is one JSON value.
+
+    The reader stops after the first value of a text and ignores what
+    follows. As an element of an array, a value with text behind it is an
+    error, or leaves another number of elements.
+    """
+    return F.from_json(F.concat(F.lit("["), payload_text(value), F.lit(",{}]")), T.ArrayType(element), _JSON_OPTIONS)
+
+
+def only_object(objects: str) -> Column:
+    """The payload's value in a column made by :func:`json_objects`; NULL when it is not one JSON object."""
+    return F.when(F.size(objects) == 2, F.get(objects, F.lit(0)))
+
+
 def parse_records(wire: DataFrame, topic: Topic, keep: Sequence[str] = ("kafka_offset",)) -> DataFrame:
     """Parse each record's JSON with the topic schema into typed stage columns.
 
@@ -35,12 +52,18 @@ def parse_records(wire: DataFrame, topic: Topic, keep: Sequence[str] = ("kafka_o
     # second step, so the JSON text is decoded once per record, not once per field.
     # Field names that differ only in case are ambiguous in a case-insensitive
     # session, so the struct is renamed positionally.
-    internal = T.StructType([T.StructField(f"f{i}", f.dataType, True)
-                             for i, f in enumerate(topic.json_schema.fields)])
-    decoded = wire.select(*[F.col(k) for k in keep],
-                          F.from_json(payload_text(), topic.json_schema, _JSON_OPTIONS).cast(internal).alias("_rec"))
-    rec = F.col("_rec")
-    fields = {f.name: rec.getField(f"f{i}") for i, f in enumerate(topic.json_schema.fields)}
+    # Text is read as a variant, which knows whether it was text in the JSON.
+    typed = [(f.name, T.VariantType() if f.dataType == T.StringType() and f.name not in _NUMBER_OR_TEXT else f.dataType)
+             for f in topic.json_schema.fields]
+    internal = T.StructType([T.StructField(f"f{i}", dtype, True) for i, (_, dtype) in enumerate(typed)])
+    decoded = wire.select(*[F.col(k) for k in keep], json_objects(
+        T.StructType([T.StructField(*field) for field in typed])).cast(T.ArrayType(internal)).alias("_objects"))
+    decoded = decoded.select(*[F.col(k) for k in keep], only_object("_objects").alias("_rec"))
+    fields = {}
+    for i, (name, dtype) in enumerate(typed):
+        field = F.col("_rec").getField(f"f{i}")
+        fields[name] = (F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+                        if dtype == T.VariantType() else field)
     ts = epoch_millis_to_timestamp(fields["ts"])
     if "sessionid" in fields:
         fields["sessionId"] = F.coalesce(fields["sessionId"], fields["sessionid"])
@@ -61,13 +84,6 @@ def parse_records(wire: DataFrame, topic: Topic, keep: Sequence[str] = ("kafka_o
 
 
 def is_readable(value: str = "value") -> Column:
-    """True when the payload is a JSON object.
-
-    ``json_object_keys`` gives NULL for NULL or empty text, text that is not
-    JSON, and JSON that is not an object, and builds no values. It accepts
-    single quotes, so the parser, with the options of ``parse_records``, has
-    to find nothing corrupt either.
-    """
-    text = payload_text(value)
-    corrupt = F.from_json(text, "_corrupt string", _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_corrupt"})["_corrupt"]
-    return F.json_object_keys(text).isNotNull() & corrupt.isNull()
+    """True when the payload is one JSON object, by the rules of :func:`parse_records`."""
+    objects = json_objects(T.StructType([T.StructField("ts", T.StringType())]), value)
+    return F.coalesce((F.size(objects) == 2) & F.get(objects, F.lit(0)).isNotNull(), F.lit(False))

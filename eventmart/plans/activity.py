@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators import accounts, activity, sessions
-from eventmart.plans.common import parsed
+from eventmart.operators import accounts, activity, funnel, sessions
+from eventmart.plans.common import parsed, stored
 from eventmart.sources.tables import workspace
 from eventmart.topics import AUTHS, PAGE_VIEWS
 
@@ -105,3 +105,10 @@ def auth_daily_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 def failed_signin_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Accounts with three or more failed sign-ins within one clock hour."""
     return activity.failed_sign_in_bursts(parsed(spark, tables, AUTHS, keep=()))
+
+
+def upgrade_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Accounts that went from an advert to the upgrade page to an upgrade, by day of the first advert."""
+    steps = _page_views(spark, tables).where(
+        F.col("ts").isNotNull() & F.col("userId").isNotNull() & F.col("page").isin(*funnel.UPGRADE_STEPS))
+    return funnel.upgrade_funnel(stored(spark, steps.select("userId", "page", "ts"), "upgrade-steps"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators.parse import parse_records
 from eventmart.session import ensure_utc
-from eventmart.sources.tables import read_table, read_wire
+from eventmart.sources.tables import read_table, read_wire, workspace
 from eventmart.topics import Topic
 
 
@@ -23,3 +23,10 @@ def listen_core(spark: SparkSession, tables: str) -> DataFrame:
     """The loaded core listen table."""
     ensure_utc(spark)
     return read_table(spark, tables, "listen_core")
+
+
+def stored(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the job's folder and read back, so that several uses compute them once."""
+    path = workspace(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import quality
+from eventmart.operators import inventory, quality
 from eventmart.plans.common import listen_core, parsed
-from eventmart.sources.tables import workspace
+from eventmart.session import ensure_utc
+from eventmart.sources.tables import read_wire, workspace
 from eventmart.topics import LISTENS, PAGE_VIEWS, TOPICS
 
 _WIRE_KEEP = ("kafka_offset", "kafka_ts", "value")
@@ -76,3 +79,10 @@ def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
 def core_day_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Listen days whose core rows fall short of the staged records, up to the latest loaded day."""
     return quality.core_day_gaps(parsed(spark, tables, LISTENS, keep=()), listen_core(spark, tables))
+
+
+def wire_field_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    """Every field that records of each topic carry, with its JSON types."""
+    ensure_utc(spark)
+    frames = [inventory.field_inventory(read_wire(spark, tables, t.wire_table), t) for t in TOPICS.values()]
+    return reduce(DataFrame.unionByName, frames)

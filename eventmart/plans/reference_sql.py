@@ -26,7 +26,8 @@ def _field(name: str, dtype: T.DataType) -> str:
         return f"CASE WHEN {jt} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(o->>{path} AS DOUBLE) END"
     if isinstance(dtype, T.BooleanType):
         return f"CASE WHEN {jt} = 'BOOLEAN' THEN TRY_CAST(o->>{path} AS BOOLEAN) END"
-    return f"o->>{path}"
+    kinds = "('VARCHAR', 'DOUBLE', 'BIGINT', 'UBIGINT')" if name == "zip" else "('VARCHAR')"
+    return f"CASE WHEN {jt} IN {kinds} THEN o->>{path} END"
 
 
 def _parse_sql(topic: Topic) -> str:
@@ -430,3 +431,67 @@ SELECT coalesce(s.t_date, c.t_date) AS t_date, coalesce(staged, 0) AS staged, co
        coalesce(staged, 0) - coalesce(in_core, 0) AS missing
 FROM s FULL OUTER JOIN c ON s.t_date = c.t_date
 WHERE coalesce(s.t_date, c.t_date) <= (SELECT max(t_date) FROM listen_core)"""
+
+# Each paying listener's monthly fee of 1, split over artists by counted streams.
+ARTIST_PAYOUTS_SQL = """
+SELECT month, artist, CAST(sum(n) AS BIGINT) AS streams, count(*) AS listeners, sum(n / total) AS payout
+FROM (
+  SELECT month, username, artist, count(*) AS n, sum(count(*)) OVER (PARTITION BY month, username) AS total
+  FROM (SELECT DISTINCT * EXCLUDE (sk), strftime(t_date, '%Y-%m') AS month FROM listen_core)
+  WHERE listen_duration / nullif(song_duration, 0) > 0.3 AND user_type = 'paid'
+    AND username IS NOT NULL AND artist IS NOT NULL
+  GROUP BY month, username, artist
+)
+GROUP BY month, artist"""
+
+# Accounts playing at every moment at which a play starts or a day begins, and each day's greatest number.
+PEAK_CONCURRENT_LISTENERS_SQL = """
+WITH plays AS (
+  SELECT username, event_ts AS s, event_ts + to_seconds(listen_duration) AS e
+  FROM listen_core WHERE username IS NOT NULL AND listen_duration > 0
+), moments AS (
+  SELECT s AS m FROM plays
+  UNION
+  SELECT unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e, INTERVAL 1 DAY)) FROM plays
+), counts AS (
+  SELECT m, count(DISTINCT username) AS n FROM moments JOIN plays ON s <= m AND m < e GROUP BY m
+)
+SELECT CAST(m AS DATE) AS event_day, n AS peak_listeners, m AS peak_at FROM counts
+QUALIFY row_number() OVER (PARTITION BY CAST(m AS DATE) ORDER BY n DESC, m) = 1"""
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH views AS (SELECT "userId" AS u, ts, page FROM {PARSED_PAGE_VIEWS} WHERE ts IS NOT NULL AND "userId" IS NOT NULL),
+adverts AS (SELECT u, min(ts) AS advert FROM views WHERE page = 'Roll Advert' GROUP BY u),
+upgrades AS (SELECT u, min(ts) AS upgrade FROM views JOIN adverts USING (u)
+             WHERE page = 'Upgrade' AND ts > advert GROUP BY u),
+submits AS (SELECT u, min(ts) AS submit FROM views JOIN upgrades USING (u)
+            WHERE page = 'Submit Upgrade' AND ts > upgrade GROUP BY u)
+SELECT CAST(advert AS DATE) AS event_day, count(*) AS saw_advert, count(upgrade) AS opened_upgrade,
+       count(submit) AS submitted_upgrade
+FROM adverts LEFT JOIN upgrades USING (u) LEFT JOIN submits USING (u) GROUP BY ALL"""
+
+
+def _inventory_sql(topic: Topic) -> str:
+    staged = ", ".join(f"'{name}'" for name in topic.json_schema.fieldNames())
+    return f"""
+SELECT '{topic.name}' AS topic, field, json_type, count(*) AS records, min(kafka_ts) AS first_seen,
+       field IN ({staged}) AS staged
+FROM (
+  SELECT kafka_ts, field, CASE json_type(j, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+         WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM (SELECT kafka_ts, j, unnest(json_keys(j)) AS field
+        FROM (SELECT kafka_ts, TRY_CAST(TRY(decode(value)) AS JSON) AS j FROM {topic.wire_table})
+        WHERE json_type(j) = 'OBJECT')
+)
+GROUP BY ALL"""
+
+
+WIRE_FIELD_INVENTORY_SQL = " UNION ALL ".join(_inventory_sql(t) for t in (LISTENS, PAGE_VIEWS, AUTHS))
+
+# Rows of the fact table and distinct values of each dimension, after the first days and after all.
+STAR_SCHEMA_SIZES_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name,
+       (SELECT count(*) FROM (SELECT {columns} FROM listen_core WHERE t_date <= DATE '2026-02-10')) AS rows_first,
+       (SELECT count(*) FROM (SELECT {columns} FROM listen_core)) AS rows_final"""
+    for table, columns in (("listens", "sk"), ("artists", "DISTINCT artist"), ("songs", "DISTINCT artist, song"),
+                           ("accounts", "DISTINCT username"), ("places", "DISTINCT state, city")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators import marts
+from eventmart.operators import concurrency, marts, payouts
 from eventmart.plans.common import listen_core
 
 
@@ -77,3 +77,13 @@ def song_completion_rates(spark: SparkSession, tables: str) -> DataFrame:
 def listen_ratio_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of the played share per artist."""
     return marts.listen_share_quantiles(listen_core(spark, tables))
+
+
+def artist_payouts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each paying listener's monthly fee divided among the artists streamed."""
+    return payouts.artist_payouts(listen_core(spark, tables))
+
+
+def peak_concurrent_listeners(spark: SparkSession, tables: str) -> DataFrame:
+    """Each day's greatest number of accounts listening at the same moment."""
+    return concurrency.peak_listeners(listen_core(spark, tables))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventmart.plans import activity, pipeline, quality, reports
+from eventmart.plans import activity, pipeline, quality, reports, star
 from eventmart.plans import reference_sql as R
 from tests.helpers import assert_same_rows, duck
 
@@ -54,6 +54,11 @@ CASES = {
     "user_level_history": (activity.user_level_history, R.USER_LEVEL_HISTORY_SQL),
     "sessionize_by_inactivity": (activity.sessionize_by_inactivity, R.SESSIONIZE_BY_INACTIVITY_SQL),
     "core_day_gaps": (quality.core_day_gaps, R.CORE_DAY_GAPS_SQL),
+    "artist_payouts": (reports.artist_payouts, R.ARTIST_PAYOUTS_SQL),
+    "peak_concurrent_listeners": (reports.peak_concurrent_listeners, R.PEAK_CONCURRENT_LISTENERS_SQL),
+    "upgrade_funnel": (activity.upgrade_funnel, R.UPGRADE_FUNNEL_SQL),
+    "wire_field_inventory": (quality.wire_field_inventory, R.WIRE_FIELD_INVENTORY_SQL),
+    "star_schema_sizes": (star.star_schema_sizes, R.STAR_SCHEMA_SIZES_SQL),
 }
 
 
