@@ -11,15 +11,27 @@ from pyspark.sql import types as T
 
 # Counters each partition's summary keeps.
 SUMMARY_SIZE = 1000
+# A task prunes its counters to the summary's size when it holds this many times more.
+PRUNE_ABOVE = 20
 
 
 def _summaries(keys: list[str], k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b.groupby(keys, dropna=False, sort=False).size() for b in batches]
-        if not parts:
+        counts, n, cut = None, 0, 0
+        for batch in batches:
+            found = batch.groupby(keys, dropna=False, sort=False).size()
+            n += int(found.sum())
+            if counts is not None:
+                found = pd.concat([counts, found]).groupby(
+                    level=list(range(len(keys))), dropna=False, sort=False).sum()
+            counts = found
+            if len(counts) > PRUNE_ABOVE * k:
+                # Lower every counter by the largest one to go; what was cut belongs to the floor.
+                lowest = int(counts.nlargest(k + 1).iloc[-1])
+                counts = counts[counts > lowest] - lowest
+                cut += lowest
+        if counts is None:
             return
-        counts = pd.concat(parts).groupby(level=list(range(len(keys))), dropna=False, sort=False).sum()
-        n = int(counts.sum())
         ordered = counts.sort_values(ascending=False, kind="stable")
         kept = ordered.iloc[:k]
         floor = int(ordered.iloc[k]) if len(ordered) > k else 0
@@ -29,7 +41,7 @@ def _summaries(keys: list[str], k: int):
         out["floor"] = 0
         out["rows"] = 0
         total = pd.DataFrame([{**{c: None for c in keys}, "count": 0, "excess": 0, "kind": "total",
-                               "floor": floor, "rows": n}])
+                               "floor": floor + cut, "rows": n}])
         yield pd.concat([out, total], ignore_index=True)[[*keys, "excess", "kind", "floor", "rows"]]
     return summarize
 

@@ -190,3 +190,15 @@ def test_single_quoted_payloads_are_not_json(spark):
     assert artists == {0: "A", 1: None, 2: "it's", 3: None, 4: None, 5: None, 6: None}
     readable = {r[0]: r[1] for r in wire.select("kafka_offset", is_readable()).collect()}
     assert readable == {0: True, 1: False, 2: True, 3: True, 4: False, 5: False, 6: False}
+
+
+def test_text_fields_must_be_json_text_and_payloads_one_value(spark):
+    # Deliberately corrupted records, made up for the test.
+    values = ['{"ts":1,"artist":5,"level":true,"city":{"a":1},"zip":2134}', '{"ts":1,"artist":"5","level":null}',
+              '{"ts":1} trailing', '{"ts":1},{"ts":2}', '{"ts":1}]', '{"ts":1}],[', ' {"ts":1}\n']
+    df = parse_records(wire(spark, values), LISTENS, keep=("kafka_offset", "value")).withColumn("ok", is_readable())
+    rows = {r["kafka_offset"]: r for r in df.collect()}
+    assert (rows[0]["artist"], rows[0]["level"], rows[0]["city"], rows[0]["zip"]) == (None, None, None, "2134")
+    assert (rows[1]["artist"], rows[1]["level"]) == ("5", None)
+    assert [rows[i]["ok"] for i in range(7)] == [True, True, False, False, False, False, True]
+    assert [rows[i]["ts"] is not None for i in range(7)] == [True, True, False, False, False, False, True]
