@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from eventmart.llm.numbering import numbered
 from eventmart.sources.tables import workspace
 
-#: The most sources.
-MOST_SOURCES = 1000
 BLOCK_DOCUMENTS = 16
 #: Turns that the driver holds at once.
 _TURNS = 1_000_000
@@ -32,8 +30,6 @@ _TURNS = 1_000_000
 def whole_weights(weights: dict[str, float]) -> dict[str, int]:
     """Whole numbers in exactly the same proportions, without the sources that have no positive weight."""
     exact = {source: Fraction(w) for source, w in weights.items() if w > 0}
-    if len(exact) > MOST_SOURCES:
-        raise ValueError(f"{len(exact)} sources are more than {MOST_SOURCES}")
     # Denominators of floats are powers of two, so the largest is a multiple of all.
     scale = max((w.denominator for w in exact.values()), default=1)
     return {source: int(w * scale) for source, w in exact.items()}
@@ -81,13 +77,13 @@ def _stored(spark: SparkSession, turns: Iterator[tuple[str, int, int]]) -> DataF
 def _sizes(docs: DataFrame, source: str) -> dict[str, int]:
     """Documents of each source; a null source counts as ``""``."""
     counts = docs.groupBy(F.coalesce(source, F.lit("")).alias("source")).count()
-    return {row["source"]: row["count"] for row in counts.limit(MOST_SOURCES + 1).collect()}
+    return {row["source"]: row["count"] for row in counts.toLocalIterator()}
 
 
 def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> dict[str, float]:
     """Each source's number of documents to a power below one, so that small sources come up more often.
 
-    A null source counts as the source ``""``. At most ``MOST_SOURCES`` sources are allowed.
+    A null source counts as the source ``""``. There may be any number of sources that the driver can list.
     """
     return {name: count ** power for name, count in _sizes(docs, source).items()}
 
