@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.llm import dedup, language, mixing, packing, similarity
-from eventmart.llm.common import saved
+from eventmart.llm.common import in_written_order, saved
 from eventmart.llm.queries import tokenizer_file
 from eventmart.sources.tables import read_table
 
@@ -38,8 +38,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every document's tokens in as few sequences as possible."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """The place of every document's tokens in full sequences that follow the order in which ``docs`` was written."""
+    pieces = packing.tokenized_pieces(in_written_order(docs, "position"), tokenizer_file(), position="position")
+    return packing.pack_in_order(pieces, "position")
 
 
 STAGES = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.sources.tables import workspace
@@ -24,6 +24,20 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_written_order(df: DataFrame, name: str) -> DataFrame:
+    """``df``, read from files that Spark wrote, with ``name``: 0, 1, 2, ... in the order in which it was written.
+
+    An existing column of that name is replaced.
+    """
+    kept = [c for c in df.columns if c != name]
+    file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    rows = df.select("*", file.alias("_file"), row.alias("_row"))
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")
+    before = Window.orderBy(part, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_file").count().select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_file").select(*kept, (F.col("_start") + F.col("_row")).alias(name))
+
+
 def id_remainder(doc_id: str, modulus: int) -> Column:
     """CRC-32 of the id's decimal text modulo ``modulus``: a split that no rerun changes."""
     return F.crc32(F.col(doc_id).cast("string")) % modulus
