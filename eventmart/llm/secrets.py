@@ -9,7 +9,6 @@ bytes exactly. Random base64 or hex text passes neither.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -28,8 +27,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-#: Base64 of a DER sequence (first byte 0x30) or of the two binary key formats named below; line breaks allowed.
-_BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?:M[A-P]|b3BlbnNz|AAAA)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: A line break, also one written as an escape inside a string, and the next line's indentation.
+_BREAK = r"(?:\\+r|\r)?(?:\\+n|\n)[\x20\t]*"
+#: First line of base64 of a DER sequence (first byte 0x30) or of the two binary key formats named below.
+_BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNz|AAAA)[A-Za-z0-9+/]{30,}")
+_NEXT_LINE = re.compile(_BREAK + r"([A-Za-z0-9+/]+)")
+_PADDING = re.compile(r"={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 _SSH_PRIVATE = b"openssh-key-v1\0"
 _SSH_NAMES = (b"ssh-", b"ecdsa-", b"sk-")
@@ -92,25 +95,61 @@ def _ssh_key(raw: bytes) -> bool:
     return at == len(raw) and len(fields) >= 2 and fields[0].startswith(_SSH_NAMES)
 
 
-def _encoded_key(text: str, decode) -> bool:
+def _hex_key(text: str) -> bool:
     try:
-        raw = decode(text)
-    except (binascii.Error, ValueError):
+        raw = bytes.fromhex(text)
+    except ValueError:
         return False
     return _der_key(raw) or _ssh_key(raw)
 
 
-def _key_end(text: str, decode) -> int:
-    """Length of the key that ``text`` holds: all lines, else the first alone; 0 without one."""
-    for candidate in dict.fromkeys((text, text.split()[0])):
-        if _encoded_key(candidate, decode):
-            return len(candidate)
-    return 0
+def _der_size(raw: bytes) -> int:
+    """Bytes of the DER sequence that begins ``raw``, by its outer length; 0 if it does not begin like a key."""
+    width = raw[1] - 128 if raw[1] >= 128 else 0
+    if raw[0] != 0x30 or width > 4 or raw[1] == 128:
+        return 0
+    size, at = int.from_bytes(raw[2:2 + width], "big") if width else raw[1], 2 + width
+    return at + size if raw[at] == 0x30 or raw[at:at + 2] == b"\x02\x01" else 0
 
 
 def _from_base64(text: str) -> bytes:
-    packed = "".join(text.split()).rstrip("=")
-    return base64.b64decode(packed + "=" * (-len(packed) % 4), validate=True)
+    """Bytes of unpadded base64; a last single character, which holds no whole byte, is left out."""
+    text = text[:-1] if len(text) % 4 == 1 else text
+    return base64.b64decode(text + "=" * (-len(text) % 4))
+
+
+def _key_end(text: str, start: int, end: int) -> int:
+    """End of the key whose first line is ``text[start:end]``; 0 without one.
+
+    A DER key ends where its outer length says, which must be the end of a
+    line. The other formats end with the last line up to which they fit.
+    """
+    head = _from_base64(text[start:start + 32])
+    size = _der_size(head)
+    if not size and not head.startswith(_SSH_PRIVATE) and not head[4:].startswith(_SSH_NAMES):
+        return 0
+    wanted = -(-size * 4 // 3)
+    lines, length, found = [text[start:end]], end - start, 0
+    while True:
+        if size and length >= wanted:
+            return _PADDING.match(text, end).end() if length == wanted and _der_key(_from_base64("".join(lines))) else 0
+        if not size and (len(lines) == 1 or text[end:end + 1] == "=" or not _NEXT_LINE.match(text, end)):
+            if _ssh_key(_from_base64("".join(lines))):
+                found = _PADDING.match(text, end).end()
+        following = _NEXT_LINE.match(text, end)
+        if not following:
+            return found
+        lines.append(following[1])
+        length, end = length + len(following[1]), following.end()
+
+
+def _base64_keys(text: str) -> Iterator[Span]:
+    at = 0
+    while m := _BASE64_KEY.search(text, at):
+        end = _key_end(text, m.start(), m.end())
+        if end:
+            yield m.start(), end, "key"
+        at = end or m.end()
 
 
 def _spans(text: str) -> Iterator[Span]:
@@ -125,10 +164,10 @@ def _spans(text: str) -> Iterator[Span]:
     for m in _SIGNED.finditer(text):
         if _signed_token(m[1]):
             yield m.start(), m.end(), "token"
-    for pattern, decode in ((_BASE64_KEY, _from_base64), (_HEX_KEY, bytes.fromhex)):
-        for m in pattern.finditer(text):
-            if size := _key_end(m[0], decode):
-                yield m.start(), m.start() + size, "key"
+    yield from _base64_keys(text)
+    for m in _HEX_KEY.finditer(text):
+        if _hex_key(m[0]):
+            yield m.start(), m.end(), "key"
 
 
 def find_secrets(text: str | None) -> list[Span]:
