@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.llm import (chat, dedup, extraction, language, mixing, packing, quality, secrets, similarity,
-                           vectors)
+from eventmart.llm import (chat, dedup, extraction, language, mixing, packing, phrases, quality, secrets,
+                           similarity, slack, vectors)
 from eventmart.llm.common import id_remainder
 from eventmart.sources.tables import read_table
 
@@ -78,6 +78,16 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file())
 
 
+def tightly_packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The pieces of every document in sequences of 2048 tokens without padding."""
+    return slack.pack_with_least_slack(read_table(spark, tables, "documents"), tokenizer_file())
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 most closely tied phrases of every language."""
+    return phrases.collocations(read_table(spark, tables, "documents"), top=2000)
+
+
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The position of every document when sources are mixed by the square root of their size."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source")

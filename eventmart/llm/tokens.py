@@ -33,7 +33,8 @@ class _Words(dict):
         if text.isalpha() and (text.isascii() or text == text.lower() and unicodedata.is_normalized("NFC", text)):
             # Letters in normal form are one unit to the tokenizer, so its model can be asked directly.
             found = [t.id for t in self._model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
-        elif bare and len(bare) < len(word) and bare.decode("utf-8")[-1].isalpha():
+        elif bare and len(bare) < len(word) and bare.decode("utf-8").lower()[-1].isalpha():
+            # The lower case of a letter can end in a mark, which the tokenizer joins with the punctuation behind it.
             self[word] = ids = self[bare] + self[word[len(bare):]]
             return ids
         else:
