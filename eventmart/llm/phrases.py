@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ MAX_WORDS, LEAST_COUNT = 3, 10
 COVERED_PERCENT = 50
 SCORE_SCALE = 1_000_000
 #: Words that a task reads before it sends their suffixes on, and bytes of text whose suffixes share a route.
-BLOCK_WORDS, ROUTE_BYTES = 4_000_000, 32_000_000
+BLOCK_WORDS, ROUTE_BYTES = 1_500_000, 12_000_000
 
 _BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 #: A word of its own between pieces; no real word holds the character.
@@ -153,7 +154,7 @@ def _phrases_of_route(least: int, max_words: int):
         rows = []
         for key in table["key"].unique().to_pylist():
             vocabulary, suffixes, counts = _Vocabulary(), [], []
-            same = table.filter(pa.compute.equal(table["key"], key))
+            same = table.filter(pc.equal(table["key"], key))
             for words, packed, number in zip(same["words"], same["suffixes"], same["counts"], strict=True):
                 known = np.array([0, *map(vocabulary.__getitem__, words.as_py().split(b" "))], np.int32)
                 suffixes.append(known[np.frombuffer(packed.as_py(), np.int32).reshape(max_words, -1)])
