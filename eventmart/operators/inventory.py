@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.operators.parse import json_objects, only_object
+from eventmart.operators.parse import is_one_object, json_objects
 from eventmart.topics import Topic
 
 
@@ -18,7 +18,8 @@ def field_inventory(wire: DataFrame, topic: Topic) -> DataFrame:
     are ignored.
     """
     objects = wire.select("kafka_ts", json_objects(T.MapType(T.StringType(), T.VariantType())).alias("objects"))
-    fields = objects.select("kafka_ts", F.explode(only_object("objects")).alias("field", "content"))
+    fields = objects.select("kafka_ts", F.explode(
+        F.when(is_one_object("objects"), F.get("objects", F.lit(0)))).alias("field", "content"))
     kind = F.schema_of_variant("content")
     json_type = (F.when(kind.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string")
                  .when(kind == "BOOLEAN", "boolean").when(kind.startswith("OBJECT"), "object")

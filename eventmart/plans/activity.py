@@ -11,8 +11,9 @@ from eventmart.sources.tables import workspace
 from eventmart.topics import AUTHS, PAGE_VIEWS
 
 
-def _page_views(spark: SparkSession, tables: str) -> DataFrame:
-    return parsed(spark, tables, PAGE_VIEWS, keep=())
+def _page_views(spark: SparkSession, tables: str, *fields: str) -> DataFrame:
+    """Page views with their time, account and ``fields``."""
+    return parsed(spark, tables, PAGE_VIEWS, keep=(), fields=("ts", "userId", *fields))
 
 
 def daily_active_users(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,12 +28,12 @@ def rolling_weekly_active_users(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_counts_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Page views and distinct accounts per day and page."""
-    return activity.page_counts(_page_views(spark, tables))
+    return activity.page_counts(_page_views(spark, tables, "page"))
 
 
 def error_rate_daily(spark: SparkSession, tables: str) -> DataFrame:
     """Share of page requests failing with an HTTP error status, per day."""
-    return activity.error_rates(_page_views(spark, tables))
+    return activity.error_rates(_page_views(spark, tables, "status"))
 
 
 def heaviest_users_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,17 +44,17 @@ def heaviest_users_daily(spark: SparkSession, tables: str) -> DataFrame:
 
 def registration_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
     """Active accounts per registration month and day."""
-    return activity.cohort_activity(_page_views(spark, tables))
+    return activity.cohort_activity(_page_views(spark, tables, "registration"))
 
 
 def session_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Start, end, events and listens of each app session."""
-    return sessions.session_summary(_page_views(spark, tables))
+    return sessions.session_summary(_page_views(spark, tables, "sessionId", "itemInSession", "page"))
 
 
 def session_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate session length percentiles per day."""
-    return sessions.session_length_quantiles(_page_views(spark, tables))
+    return sessions.session_length_quantiles(_page_views(spark, tables, "sessionId", "itemInSession", "page"))
 
 
 def sessionize_by_inactivity(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,12 +95,12 @@ def user_profile_latest(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, tables: str) -> DataFrame:
     """Subscription tier validity intervals per account."""
-    return accounts.level_history(_page_views(spark, tables))
+    return accounts.level_history(_page_views(spark, tables, "itemInSession", "level"))
 
 
 def auth_daily_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Sign-in attempts, successes, failures and accounts signed in per day."""
-    return activity.sign_in_outcomes(parsed(spark, tables, AUTHS, keep=()))
+    return activity.sign_in_outcomes(parsed(spark, tables, AUTHS, keep=(), fields=("ts", "userId", "success")))
 
 
 def failed_signin_bursts(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,6 +110,6 @@ def failed_signin_bursts(spark: SparkSession, tables: str) -> DataFrame:
 
 def upgrade_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Accounts that went from an advert to the upgrade page to an upgrade, by day of the first advert."""
-    steps = _page_views(spark, tables).where(
+    steps = _page_views(spark, tables, "page").where(
         F.col("ts").isNotNull() & F.col("userId").isNotNull() & F.col("page").isin(*funnel.UPGRADE_STEPS))
     return funnel.upgrade_funnel(stored(spark, steps.select("userId", "page", "ts"), "upgrade-steps"))

@@ -13,10 +13,10 @@ from eventmart.topics import Topic
 
 
 def parsed(spark: SparkSession, tables: str, topic: Topic,
-           keep: Sequence[str] = ("kafka_offset",)) -> DataFrame:
-    """The topic's broker records parsed into stage columns, with ``keep`` wire columns first."""
+           keep: Sequence[str] = ("kafka_offset",), fields: Sequence[str] | None = None) -> DataFrame:
+    """The topic's broker records parsed into stage columns (``fields``, or all), with ``keep`` wire columns first."""
     ensure_utc(spark)
-    return parse_records(read_wire(spark, tables, topic.wire_table), topic, keep)
+    return parse_records(read_wire(spark, tables, topic.wire_table), topic, keep, fields)
 
 
 def listen_core(spark: SparkSession, tables: str) -> DataFrame:

@@ -33,7 +33,8 @@ def artist_transition_rank(spark: SparkSession, tables: str) -> DataFrame:
 def artist_pairs_in_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Artist pairs played together in at least five sessions."""
     _ensure_checkpoint_dir(spark)
-    return graph.co_session_pairs(parsed(spark, tables, LISTENS, keep=()))
+    plays = parsed(spark, tables, LISTENS, keep=(), fields=("ts", "userId", "sessionId", "artist"))
+    return graph.co_session_pairs(plays)
 
 
 def top_songs_approx(spark: SparkSession, tables: str) -> DataFrame:

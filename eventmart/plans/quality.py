@@ -19,7 +19,7 @@ def all_topics(spark: SparkSession, tables: str) -> DataFrame:
     """Parsed records of the three topics with the columns they share and their topic name."""
     frames = []
     for t in TOPICS.values():
-        p = parsed(spark, tables, t, keep=_WIRE_KEEP)
+        p = parsed(spark, tables, t, keep=_WIRE_KEEP, fields=("ts", "userId"))
         frames.append(quality.with_topic(p, t.name).select("topic", *_WIRE_KEEP, "ts", "userId"))
     out = frames[0]
     for f in frames[1:]:
@@ -47,8 +47,9 @@ def dedup_listens(spark: SparkSession, tables: str) -> DataFrame:
 
 def topic_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
     """Listens without a NextSong page view and the reverse."""
-    return quality.topic_mismatches(parsed(spark, tables, LISTENS, keep=()),
-                                    parsed(spark, tables, PAGE_VIEWS, keep=()))
+    identity = ("ts", "userId", "sessionId", "itemInSession")
+    return quality.topic_mismatches(parsed(spark, tables, LISTENS, keep=(), fields=identity),
+                                    parsed(spark, tables, PAGE_VIEWS, keep=(), fields=(*identity, "page")))
 
 
 def wire_quality_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +64,7 @@ def late_rows_missed_by_core(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_late_records(spark: SparkSession, tables: str) -> DataFrame:
     """Per event day: staged listens and those arriving after the day ended."""
-    return quality.arrivals_after_day(parsed(spark, tables, LISTENS, keep=_WIRE_KEEP))
+    return quality.arrivals_after_day(parsed(spark, tables, LISTENS, keep=("kafka_ts",), fields=("ts",)))
 
 
 def artist_name_variants(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +79,7 @@ def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def core_day_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Listen days whose core rows fall short of the staged records, up to the latest loaded day."""
-    return quality.core_day_gaps(parsed(spark, tables, LISTENS, keep=()), listen_core(spark, tables))
+    return quality.core_day_gaps(parsed(spark, tables, LISTENS, keep=(), fields=("ts",)), listen_core(spark, tables))
 
 
 def wire_field_inventory(spark: SparkSession, tables: str) -> DataFrame:

@@ -202,3 +202,21 @@ def test_text_fields_must_be_json_text_and_payloads_one_value(spark):
     assert (rows[1]["artist"], rows[1]["level"]) == ("5", None)
     assert [rows[i]["ok"] for i in range(7)] == [True, True, False, False, False, False, True]
     assert [rows[i]["ts"] is not None for i in range(7)] == [True, True, False, False, False, False, True]
+
+
+def test_zip_takes_text_and_numbers_and_nothing_may_follow_the_object(spark):
+    # Deliberately corrupted records, made up for the test.
+    values = ['{"ts":1,"zip":{"a":1}}', '{"ts":1,"zip":true}', '{"ts":1,"zip":"true"}', '{"ts":1,"zip":[1]}',
+              '{"ts":1,"zip":"{1}"}', '{"ts":1,"zip":7}', '{"ts":1},{}] junk', '{"ts":1,"song":"99","artist":"{x","city":-1}']
+    df = parse_records(wire(spark, values), LISTENS, keep=("kafka_offset", "value")).withColumn("ok", is_readable())
+    rows = {r["kafka_offset"]: r for r in df.collect()}
+    assert [rows[i]["zip"] for i in range(6)] == [None, None, "true", None, "{1}", "7"]
+    assert rows[6]["ts"] is None and [rows[i]["ok"] for i in range(8)] == [True] * 6 + [False, True]
+    assert (rows[7]["song"], rows[7]["artist"], rows[7]["city"]) == ("99", "{x", None)
+
+
+def test_only_wanted_fields_are_read_and_each_record_once(spark):
+    df = parse_records(wire(spark, ['{"ts":1709287200123,"sessionid":7,"artist":"x"}']), LISTENS, keep=(), fields=["artist", "ts", "sessionId"])
+    assert df.columns == ["ts", "sessionId", "artist"] and df.first()["sessionId"] == 7
+    plan = df.select("ts").where("ts IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
