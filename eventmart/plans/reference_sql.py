@@ -495,3 +495,30 @@ STAR_SCHEMA_SIZES_SQL = " UNION ALL ".join(
        (SELECT count(*) FROM (SELECT {columns} FROM listen_core)) AS rows_final"""
     for table, columns in (("listens", "sk"), ("artists", "DISTINCT artist"), ("songs", "DISTINCT artist, song"),
                            ("accounts", "DISTINCT username"), ("places", "DISTINCT state, city")))
+
+
+_CANCELLED = f"""(SELECT DISTINCT "userId" FROM {PARSED_PAGE_VIEWS}
+  WHERE page = 'Cancellation Confirmation' AND "userId" IS NOT NULL)"""
+ERASE_CANCELLED_ACCOUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{dataset}' AS dataset, count(*) AS rows_before, count_if(gone) AS rows_deleted, count_if(NOT gone) AS rows_after
+        FROM (SELECT coalesce({account} IN (SELECT CAST("userId" AS VARCHAR) FROM {_CANCELLED}), false) AS gone FROM {rows})"""
+    for dataset, rows, account in (
+        ("listen_stage", PARSED_LISTENS, 'CAST("userId" AS VARCHAR)'),
+        ("page_view_stage", PARSED_PAGE_VIEWS, 'CAST("userId" AS VARCHAR)'),
+        ("auth_stage", PARSED_AUTHS, 'CAST("userId" AS VARCHAR)'),
+        ("listen_core", "listen_core", "string_split(username, '_')[-1]")))
+
+COMPACT_STAGE_FILES_SQL = f"""
+SELECT CAST(ts AS DATE) AS event_day, count(*) AS rows, 1 AS files_after FROM {PARSED_LISTENS} GROUP BY ALL"""
+
+SIGNIN_TO_FIRST_LISTEN_SQL = f"""
+WITH sign_ins AS (
+  SELECT "userId", "sessionId", min(ts) AS signin_ts FROM {PARSED_AUTHS}
+  WHERE success AND ts IS NOT NULL AND "userId" IS NOT NULL AND "sessionId" IS NOT NULL GROUP BY ALL
+), firsts AS (
+  SELECT s."userId", s."sessionId", signin_ts, min(l.ts) AS first_listen_ts
+  FROM sign_ins s LEFT JOIN {PARSED_LISTENS} l
+    ON l."userId" = s."userId" AND l."sessionId" = s."sessionId" AND l.ts BETWEEN signin_ts AND signin_ts + INTERVAL 24 HOUR
+  GROUP BY ALL
+)
+SELECT *, epoch_ms(first_listen_ts) - epoch_ms(signin_ts) AS wait_ms FROM firsts"""

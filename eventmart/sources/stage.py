@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart.sources.compaction import current_files, read_files
 from eventmart.topics import STAGE_PARTITIONS, Topic
 
 
@@ -12,8 +13,12 @@ def read_stage(spark: SparkSession, path: str, topic: Topic) -> DataFrame:
 
     An explicit schema keeps the read independent of which files survive
     retention, and the ``year/month/day`` folders give partition pruning to
-    any filter on those columns.
+    any filter on those columns. Where small files were merged, the merged
+    ones are read instead.
     """
+    files = current_files(spark, path)
+    if files:
+        return read_files(spark, files, topic)
     return spark.read.schema(topic.stage_schema).parquet(path)
 
 
