@@ -43,10 +43,18 @@ def text_parts(text: Column) -> Column:
                    ).cast(f"array<{PART}>")
 
 
-def _content(part: Column) -> Column:
-    text = escape(F.coalesce(part["text"], F.lit("")))
-    return reduce(lambda other, kind: F.when(part["type"] == kind, F.lit(PLACEHOLDERS[kind])).otherwise(other),
-                  PLACEHOLDERS, text)
+def _content(parts: Column) -> Column:
+    """All parts in order. Neighbouring texts are joined before they are escaped, since together they can form a mark."""
+    def state(done: Column, text: Column) -> Column:
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    def add(before: Column, part: Column) -> Column:
+        placeholder = reduce(lambda other, kind: F.when(part["type"] == kind, F.lit(PLACEHOLDERS[kind])).otherwise(other),
+                             PLACEHOLDERS, F.lit(None).cast("string"))
+        return F.when(placeholder.isNull(), state(before["done"], F.concat(before["text"], F.coalesce(part["text"], F.lit(""))))
+                      ).otherwise(state(F.concat(before["done"], escape(before["text"]), placeholder), F.lit("")))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), add, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -82,7 +90,7 @@ def format_conversations(messages: DataFrame, loss_role: str = "assistant") -> D
     parts = F.coalesce("parts", F.expr(f"CAST(array() AS array<{PART}>)"))
     turns = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _content), "").alias("content"), _attachments(parts).alias("attachments"))
+        _content(parts).alias("content"), _attachments(parts).alias("attachments"))
     turns = turns.withColumn("head", F.concat(F.lit(START), escape(F.col("role")), F.lit(SEPARATOR)))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "content")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

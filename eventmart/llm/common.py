@@ -13,14 +13,14 @@ from eventmart.sources.tables import workspace
 _SCALE = 1 << 30
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, **options: int) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps read the files, so a lost executor costs a re-read instead
     of the whole computation, and the work is not repeated.
     """
     path = f"{workspace(df.sparkSession, label)}/data"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

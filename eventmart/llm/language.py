@@ -10,7 +10,6 @@ one average however long the text is.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +26,6 @@ SAMPLE_PER_LANGUAGE = 1500
 RATE = 0.5
 SEED = 7
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SPACE = 32
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalpha() else _SPACE for b in range(256))
 
@@ -63,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Likeliest language and its calibrated probability; ``und`` and 0 without any letter."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         p = _softmax(self._scores(text) / self.temperature)
         best = int(p.argmax())
@@ -90,7 +88,7 @@ def _excerpt(text: str, rng: np.random.Generator) -> str:
 def train(texts: list[str], labels: list[str]) -> LanguageModel:
     """Fit on four fifths of the texts; calibrate and set the rejection bound on the rest."""
     languages = tuple(sorted(set(labels)))
-    usable = [(t, languages.index(y)) for t, y in zip(texts, labels, strict=True) if t and _LETTER.search(t)]
+    usable = [(t, languages.index(y)) for t, y in zip(texts, labels, strict=True) if t and any(map(str.isalpha, t))]
     if not usable:
         return LanguageModel((), np.zeros((0, 1 << BUCKET_BITS), np.float32), 1.0, 0.0)
     rng = np.random.default_rng(SEED)

@@ -33,6 +33,8 @@ COVERED_PERCENT = 50
 SCORE_SCALE = 1_000_000
 #: Words that a task reads before it sends their suffixes on, and bytes of text whose suffixes share a route.
 BLOCK_WORDS, ROUTE_BYTES = 1_500_000, 12_000_000
+#: Packed rows are long, and readers load a row group at once, so groups are small and checked after a few rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.block.size.row.check.min": 4, "parquet.page.size.row.check.min": 4}
 
 _BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 #: A word of its own between pieces; no real word holds the character.
@@ -73,7 +75,7 @@ def _collapsed(suffixes: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, np
 def _packed(vocabulary: _Vocabulary, numbers: np.ndarray, max_words: int, routes: int) -> Iterator[tuple]:
     """Rows (route, words, suffixes, counts) of one block of text; the row without a route counts single words."""
     words = np.array(list(vocabulary), object)
-    yield None, b" ".join(words[1:]), b"", np.bincount(numbers, minlength=len(words))[1:].tobytes()
+    yield None, b" ".join(words[1:]), b"", np.bincount(numbers, minlength=len(words))[1:].astype(np.int32).tobytes()
     hashes = np.array([zlib.crc32(word) for word in words], np.uint64)
     found = _suffixes(numbers, max_words)
     found, route, counts = _collapsed(found, (hashes[found[0]] * np.uint64(2654435761) + hashes[found[1]]) % np.uint64(routes))
@@ -85,7 +87,7 @@ def _packed(vocabulary: _Vocabulary, numbers: np.ndarray, max_words: int, routes
         there[part] = True
         there[0] = False
         renumbered[there] = np.arange(1, there.sum() + 1)
-        yield int(route[at]), b" ".join(words[there]), renumbered[part].tobytes(), counts[at:end].tobytes()
+        yield int(route[at]), b" ".join(words[there]), renumbered[part].tobytes(), counts[at:end].astype(np.int32).tobytes()
 
 
 def _blocks(docs: DataFrame, group: str, max_words: int, routes: int) -> DataFrame:
@@ -158,7 +160,7 @@ def _phrases_of_route(least: int, max_words: int):
             for words, packed, number in zip(same["words"], same["suffixes"], same["counts"], strict=True):
                 known = np.array([0, *map(vocabulary.__getitem__, words.as_py().split(b" "))], np.int32)
                 suffixes.append(known[np.frombuffer(packed.as_py(), np.int32).reshape(max_words, -1)])
-                counts.append(np.frombuffer(number.as_py(), np.int64))
+                counts.append(np.frombuffer(number.as_py(), np.int32))
             found, number = np.concatenate(suffixes, axis=1), np.concatenate(counts)
             kept = _candidates(number, found, least)
             found, number, words = found[:, kept], number[kept], list(vocabulary)
@@ -180,13 +182,13 @@ def count_phrases(docs: DataFrame, group: str, max_words: int = MAX_WORDS,
     phrases do not reach over ``. , ; : ! ?`` or line ends.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = saved(_blocks(docs, group, max_words, size // ROUTE_BYTES + 1), "suffixes")
+    blocks = saved(_blocks(docs, group, max_words, size // ROUTE_BYTES + 1), "suffixes", **_SMALL_ROW_GROUPS)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, words, counts in zip(*(batch.column(c) for c in ("key", "words", "counts")), strict=True):
                 if text := words.as_py().decode():
-                    found, number = text.split(" "), np.frombuffer(counts.as_py(), np.int64)
+                    found, number = text.split(" "), np.frombuffer(counts.as_py(), np.int32).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(found), pa.string()), pa.array(found), number],
                                                      names=["key", "phrase", "n"])
 

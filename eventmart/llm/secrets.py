@@ -35,7 +35,6 @@ _NEXT_LINE = re.compile(_BREAK + r"([A-Za-z0-9+/]+)")
 _PADDING = re.compile(r"={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 _SSH_PRIVATE = b"openssh-key-v1\0"
-_SSH_NAMES = (b"ssh-", b"ecdsa-", b"sk-")
 
 Span = tuple[int, int, str]
 
@@ -69,7 +68,10 @@ def _der_items(raw: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def _der_key(raw: bytes) -> bool:
-    """A DER sequence of two or more items that holds a version number or an algorithm's identifier."""
+    """A private key in DER: a sequence that begins with a version number, or an encrypted key behind its algorithm.
+
+    A public key has no version, and bits instead of bytes behind its algorithm.
+    """
     outer = _der_items(raw)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -79,20 +81,13 @@ def _der_key(raw: bytes) -> bool:
     first, content = inner[0]
     if first == 0x30:
         named = _der_items(content)
-        return bool(named) and named[0][0] == 0x06
+        return bool(named) and named[0][0] == 0x06 and inner[1][0] == 0x04
     return first == 0x02 and len(content) == 1
 
 
 def _ssh_key(raw: bytes) -> bool:
-    """A private key file by its mark, or length-prefixed fields that begin with a key type and fill the bytes."""
-    if raw.startswith(_SSH_PRIVATE):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(raw):
-        size = int.from_bytes(raw[at:at + 4], "big")
-        fields.append(raw[at + 4:at + 4 + size])
-        at += 4 + size
-    return at == len(raw) and len(fields) >= 2 and fields[0].startswith(_SSH_NAMES)
+    """A private key file, by its mark; public keys are no secrets."""
+    return raw.startswith(_SSH_PRIVATE)
 
 
 def _hex_key(text: str) -> bool:
@@ -126,7 +121,7 @@ def _key_end(text: str, start: int, end: int) -> int:
     """
     head = _from_base64(text[start:start + 32])
     size = _der_size(head)
-    if not size and not head.startswith(_SSH_PRIVATE) and not head[4:].startswith(_SSH_NAMES):
+    if not size and not head.startswith(_SSH_PRIVATE):
         return 0
     wanted = -(-size * 4 // 3)
     lines, length, found = [text[start:end]], end - start, 0
