@@ -2,12 +2,17 @@
 
 Each stage takes the session, the documents its predecessor kept and the
 folder of tables. All but the last return documents with their columns
-unchanged; the last returns the place of each document's tokens.
+unchanged; the last returns the place of each document's tokens. Documents
+whose text is null or has no letter go in the first stage, as do those in no
+known language.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventmart.llm import dedup, language, mixing, packing, similarity
 from eventmart.llm.common import in_written_order, saved
@@ -15,10 +20,16 @@ from eventmart.llm.queries import tokenizer_file
 from eventmart.sources.tables import read_table
 
 
+def _keeping_columns(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``decide`` returns, with the columns of ``docs`` as they were, also where it adds some of these names."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "text", "source")}
+    return decide(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose text is in one of the labelled languages."""
     model = language.fit_language_model(docs)
-    return language.identify_languages(docs, model).where("accepted").select(*docs.columns)
+    return _keeping_columns(docs, lambda rows: language.identify_languages(rows, model).where("accepted"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,7 +45,8 @@ def distinct_enough(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents in an order in which every source keeps close to its target weight."""
-    return mixing.mix(docs, mixing.tempered_weights(docs)).orderBy("mix_position").select(*docs.columns)
+    weights = mixing.tempered_weights(docs)
+    return _keeping_columns(docs, lambda rows: mixing.mix(rows, weights).orderBy("mix_position"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
