@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,10 +73,25 @@ def _collapsed(suffixes: np.ndarray, routes: np.ndarray) -> tuple[np.ndarray, np
     return suffixes[:, first], routes[first], np.diff(first, append=len(order))
 
 
+def _row(route: int | None, words: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple:
+    """Words and numbers, compressed, since they are both stored and shuffled."""
+    parts = b" ".join(words), suffixes.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes()
+    return route, *map(zstandard.compress, parts)
+
+
+def _numbers(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed.as_py()), np.int32)
+
+
+def _words(packed: pa.BinaryScalar) -> list[bytes]:
+    return zstandard.decompress(packed.as_py()).split(b" ")
+
+
 def _packed(vocabulary: _Vocabulary, numbers: np.ndarray, max_words: int, routes: int) -> Iterator[tuple]:
     """Rows (route, words, suffixes, counts) of one block of text; the row without a route counts single words."""
     words = np.array(list(vocabulary), object)
-    yield None, b" ".join(words[1:]), b"", np.bincount(numbers, minlength=len(words))[1:].astype(np.int32).tobytes()
+    if len(words) > 1:
+        yield _row(None, words[1:], np.zeros(0), np.bincount(numbers, minlength=len(words))[1:])
     hashes = np.array([zlib.crc32(word) for word in words], np.uint64)
     found = _suffixes(numbers, max_words)
     found, route, counts = _collapsed(found, (hashes[found[0]] * np.uint64(2654435761) + hashes[found[1]]) % np.uint64(routes))
@@ -87,7 +103,7 @@ def _packed(vocabulary: _Vocabulary, numbers: np.ndarray, max_words: int, routes
         there[part] = True
         there[0] = False
         renumbered[there] = np.arange(1, there.sum() + 1)
-        yield int(route[at]), b" ".join(words[there]), renumbered[part].tobytes(), counts[at:end].astype(np.int32).tobytes()
+        yield _row(int(route[at]), words[there], renumbered[part], counts[at:end])
 
 
 def _blocks(docs: DataFrame, group: str, max_words: int, routes: int) -> DataFrame:
@@ -100,6 +116,8 @@ def _blocks(docs: DataFrame, group: str, max_words: int, routes: int) -> DataFra
         def sent() -> Iterator[pa.RecordBatch]:
             for key, (vocabulary, numbers) in read.items():
                 rows = [(key, *row) for row in _packed(vocabulary, np.concatenate(numbers), max_words, routes)]
+                if not rows:
+                    continue
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                                  names=["key", "route", "words", "suffixes", "counts"])
             read.clear()
@@ -158,9 +176,9 @@ def _phrases_of_route(least: int, max_words: int):
             vocabulary, suffixes, counts = _Vocabulary(), [], []
             same = table.filter(pc.equal(table["key"], key))
             for words, packed, number in zip(same["words"], same["suffixes"], same["counts"], strict=True):
-                known = np.array([0, *map(vocabulary.__getitem__, words.as_py().split(b" "))], np.int32)
-                suffixes.append(known[np.frombuffer(packed.as_py(), np.int32).reshape(max_words, -1)])
-                counts.append(np.frombuffer(number.as_py(), np.int32))
+                known = np.array([0, *map(vocabulary.__getitem__, _words(words))], np.int32)
+                suffixes.append(known[_numbers(packed).reshape(max_words, -1)])
+                counts.append(_numbers(number))
             found, number = np.concatenate(suffixes, axis=1), np.concatenate(counts)
             kept = _candidates(number, found, least)
             found, number, words = found[:, kept], number[kept], list(vocabulary)
@@ -187,10 +205,9 @@ def count_phrases(docs: DataFrame, group: str, max_words: int = MAX_WORDS,
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, words, counts in zip(*(batch.column(c) for c in ("key", "words", "counts")), strict=True):
-                if text := words.as_py().decode():
-                    found, number = text.split(" "), np.frombuffer(counts.as_py(), np.int32).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(found), pa.string()), pa.array(found), number],
-                                                     names=["key", "phrase", "n"])
+                found, number = pa.array(_words(words), pa.binary()).cast(pa.string()), _numbers(counts).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(found), pa.string()), found, pa.array(number)],
+                                                 names=["key", "phrase", "n"])
 
     singles = blocks.where("route IS NULL").select("key", "words", "counts").mapInArrow(unpack, "key string, phrase string, n long")
     singles = singles.groupBy("key", "phrase").agg(F.sum("n").alias("n")).select("key", "phrase", F.lit(1).alias("words"), "n")
